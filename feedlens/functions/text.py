@@ -126,10 +126,22 @@ def vocabulary_words(cleaned: Column) -> Column:
 
 
 def theme_tokens(prose: Column, stop_words: list[str]) -> Column:
-    """Runs of two or more word characters of the lowercased prose, minus stop words."""
-    tokens = F.regexp_extract_all(F.lower(prose), F.lit(THEME_TOKEN), 0)
-    stop = F.lit(sorted(set(stop_words))) if stop_words else F.array().cast("array<string>")
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    """Runs of two or more word characters of the lowercased prose, minus stop words.
+
+    Stop words are rejected by a lookahead inside the extraction pattern, so the filter
+    costs no per-token lookup."""
+    words = sorted({w for w in stop_words if re_word(w)})
+    if words:
+        stop = "|".join(r"\Q" + w + r"\E" for w in words)
+        pattern = rf"(?<!{WORD})(?!(?:{stop})(?!{WORD})){THEME_TOKEN}"
+    else:
+        pattern = THEME_TOKEN
+    return F.regexp_extract_all(F.lower(prose), F.lit(pattern), 0)
+
+
+def re_word(word: str) -> bool:
+    """True when ``word`` consists of word characters only, so it can equal a token."""
+    return bool(word) and all(ch.isalnum() or ch == "_" for ch in word)
 
 
 def with_bigrams(tokens: Column) -> Column:
@@ -137,22 +149,3 @@ def with_bigrams(tokens: Column) -> Column:
     following = F.slice(tokens, 2, F.size(tokens))
     pairs = F.zip_with(tokens, following, lambda a, b: F.concat(a, F.lit(" "), b))
     return F.concat(tokens, F.filter(pairs, lambda p: p.isNotNull()))
-
-
-def term_frequencies(terms: Column) -> Column:
-    """Distinct terms of an array with their occurrence counts, as
-    ``array<struct<term, tf>>`` sorted by term.  Sorting and run-length counting keep the
-    work inside the row, so no shuffle is needed."""
-    s = F.array_sort(terms)
-    n = F.size(s)
-    starts = F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (i <= n) & ((i == 1) | (F.element_at(s, i) != F.element_at(s, i - 1))),
-    )
-    return F.transform(
-        starts,
-        lambda start, j: F.struct(
-            F.element_at(s, start).alias("term"),
-            (F.coalesce(F.try_element_at(starts, j + 2), n + 1) - start).alias("tf"),
-        ),
-    )

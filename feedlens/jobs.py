@@ -279,3 +279,149 @@ def dashboard_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     path = report_path(spark)
     report = files.read_report(spark, path) if files.report_exists(spark, path) else None
     return metrics.dashboard_profile(spark, table_path(base_dir, "social_posts"), report)
+
+
+# ---------------------------------------------------------------- caption themes
+
+
+def hashed_tfidf_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from feedlens.plans.themes import hashed_tfidf
+
+    posts = read_posts(spark, base_dir).select("post_id", X.clean_text_strict("content").alias("cleaned_content"))
+    return hashed_tfidf(posts, 1000).select("post_id", F.col("tfidf").alias("features"))
+
+
+def caption_ngram_tfidf_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from feedlens.plans.themes import ngram_tfidf, term_weight_rows
+
+    return term_weight_rows(ngram_tfidf(read_posts(spark, base_dir), max_features=1000, min_df=2))
+
+
+def _empty(spark: SparkSession, ddl: str) -> DataFrame:
+    return spark.createDataFrame([], ddl)
+
+
+def cluster_caption_themes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from feedlens.plans.themes import caption_themes
+
+    assigned, _ = caption_themes(read_posts(spark, base_dir), k=10, seed=42)
+    if assigned is None:
+        return _empty(spark, "post_id string, theme int")
+    return assigned.select("post_id", F.col("theme").cast("int").alias("theme"))
+
+
+def theme_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from feedlens.plans.themes import caption_themes, theme_summary
+
+    assigned, tfidf = caption_themes(read_posts(spark, base_dir), k=10, seed=42)
+    if assigned is None:
+        return _empty(
+            spark, "theme string, top_terms array<string>, post_count bigint, avg_engagement double, posts_percentage double"
+        )
+    return theme_summary(assigned, tfidf.weights).orderBy("theme_index").drop("theme_index")
+
+
+# ---------------------------------------------------------------- sentiment model
+
+
+def sentiment_vocabulary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from feedlens.plans.sentiment import build_vocabulary
+
+    return build_vocabulary(read_posts(spark, base_dir), 10_000)
+
+
+def encode_caption_sequences_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from feedlens.plans.sentiment import build_vocabulary, encode_sequences
+
+    posts = read_posts(spark, base_dir)
+    return encode_sequences(posts, build_vocabulary(posts, 10_000), 100)
+
+
+def standardize_numeric_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from feedlens.plans.sentiment import standardize
+
+    return standardize(read_posts(spark, base_dir))
+
+
+def encode_sentiment_labels_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from feedlens.plans.sentiment import encode_labels
+
+    return encode_labels(read_posts(spark, base_dir))
+
+
+def stratified_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from feedlens.plans.sentiment import stratified_split
+
+    return stratified_split(read_posts(spark, base_dir), 0.2, 0.2, 42).select("post_id", "label", "part")
+
+
+# Trained models of this process, by input folder, so that the jobs that need a model
+# train it once per session.
+_TRAINED: dict[tuple[str, str], tuple[str, DataFrame, DataFrame]] = {}
+
+
+def _trained_model(spark: SparkSession, base_dir: str):
+    """Train (once per session and folder), save, reload and check the sentiment model.
+
+    Returns (saved path, test-part classification report, round history)."""
+    from feedlens.plans import sentiment as S
+
+    key = (spark.sparkContext.applicationId, base_dir)
+    if key not in _TRAINED:
+        split = S.stratified_split(read_posts(spark, base_dir), 0.2, 0.2, 42)
+        split = split.checkpoint()
+        result = S.train_with_early_stopping(split, rounds=20, patience=5)
+        path = new_work_path(spark, "sentiment_model")
+        S.save_model(result.model, path)
+        reloaded = S.load_model(path)
+        test = split.where(F.col("part") == "test").drop("part", "label")
+        mismatches = S.prediction_mismatches(result.model, reloaded, test)
+        if mismatches:
+            raise RuntimeError(f"reloaded sentiment model disagrees on {mismatches} rows")
+        report = S.evaluate(reloaded, split).checkpoint()
+        history = result.history.checkpoint()
+        _TRAINED[key] = (path, report, history)
+    return _TRAINED[key]
+
+
+def train_sentiment_classifier_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _trained_model(spark, base_dir)[1]
+
+
+def train_with_early_stopping_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _trained_model(spark, base_dir)[2]
+
+
+def sentiment_classification_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _trained_model(spark, base_dir)[1]
+
+
+def score_post_sentiment_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from feedlens.plans.sentiment import load_model, predict_sentiment
+
+    model = load_model(_trained_model(spark, base_dir)[0])
+    scored = predict_sentiment(read_posts(spark, base_dir), model)
+    return scored.select("post_id", "predicted_label", "prob_negative", "prob_neutral", "prob_positive")
+
+
+# ---------------------------------------------------------------- trend report
+
+
+def trend_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the report, save it where the dashboard reads it, and return it as saved."""
+    from feedlens.plans.report import trend_report
+
+    path = report_path(spark)
+    files.write_report(trend_report(read_posts(spark, base_dir)), path)
+    return files.read_report(spark, path)
+
+
+def trend_report_round_trip_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Save the report to a fresh location twice (the second replaces the first) and load it."""
+    from feedlens.plans.report import trend_report
+
+    path = new_work_path(spark, "report")
+    report = trend_report(read_posts(spark, base_dir)).checkpoint()
+    files.write_report(report, path)
+    files.write_report(report, path)
+    return files.read_report(spark, path)
