@@ -425,3 +425,66 @@ def trend_report_round_trip_job(spark: SparkSession, base_dir: str) -> DataFrame
     files.write_report(report, path)
     files.write_report(report, path)
     return files.read_report(spark, path)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _message_stream(spark: SparkSession, base_dir: str, **options) -> DataFrame:
+    return topic.read_post_stream(spark, base_dir, format="parquet", glob="post_messages.parquet", **options)
+
+
+def _run_to_end(queries) -> None:
+    """Let running stream queries consume everything available, then stop them."""
+    for q in queries:
+        q.processAllAvailable()
+    for q in queries:
+        q.stop()
+
+
+def stream_enrich_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from feedlens.streaming.jobs import stream_enrich
+
+    out = new_work_path(spark, "enriched_stream")
+    query = stream_enrich(
+        _message_stream(spark, base_dir), read_term_lists(spark, base_dir), out, f"{out}_checkpoint", trigger_seconds=10
+    )
+    _run_to_end([query])
+    return spark.read.parquet(out)
+
+
+def drain_posts_to_daily_csv_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from feedlens.streaming.jobs import drain_to_daily_csv
+
+    out = new_work_path(spark, "daily_stream")
+    queries = drain_to_daily_csv(
+        _message_stream(spark, base_dir, maxFilesPerTrigger=1),
+        read_term_lists(spark, base_dir),
+        out,
+        f"{out}_quarantine",
+        f"{out}_checkpoint",
+        trigger_seconds=None,
+    )
+    for q in queries:
+        q.awaitTermination()
+    return files.read_features_csv(spark, out)
+
+
+def stream_live_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from feedlens.streaming.jobs import stream_live_counts
+
+    snapshot = new_work_path(spark, "live_counts")
+    query = stream_live_counts(_message_stream(spark, base_dir), snapshot, f"{snapshot}_checkpoint", trigger_seconds=10)
+    _run_to_end([query])
+    return metrics.live_metrics_from_counts(spark.read.parquet(snapshot), 10)
+
+
+def stream_score_sentiment_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from feedlens.plans.sentiment import load_model
+    from feedlens.streaming.jobs import stream_score
+
+    model = load_model(_trained_model(spark, base_dir)[0])
+    out = new_work_path(spark, "scored_stream")
+    query = stream_score(_message_stream(spark, base_dir), model, out, f"{out}_checkpoint", trigger_seconds=10)
+    _run_to_end([query])
+    return spark.read.parquet(out)

@@ -255,3 +255,8 @@ def feature_vector(advanced: DataFrame, terms: TermLists, cols: list[str] | None
 def post_columns(df: DataFrame) -> DataFrame:
     """Just the 18 landed-post columns, in table order."""
     return df.select(*POST_COLUMNS)
+
+
+def parse_tag_lists(df: DataFrame, column: str) -> DataFrame:
+    """``post_id`` and ``tags`` recovered from tag lists stored as text in ``column``."""
+    return df.select("post_id", X.parse_tag_list(column).alias("tags"))

@@ -81,13 +81,20 @@ def write_daily_csv(flat: DataFrame, path: str, as_of: dt.datetime | Column | No
 
 
 def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
-    """All daily CSV folders with the explicit flat schema; no files is an empty table."""
+    """All daily CSV folders: the 23 flat columns with their explicit schema plus
+    ``batch_date`` from the folder names; a folder with no files is an empty table.
+
+    The data schema leaves ``batch_date`` out so that Spark adds it as the partition column,
+    both for plain folders and for folders a streaming sink commits through its log."""
     try:
-        return spark.read.schema(DAILY_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
+        df = spark.read.schema(FLAT_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
     except AnalysisException as err:
         if _missing(err):
             return spark.createDataFrame([], DAILY_SCHEMA)
         raise
+    if "batch_date" not in df.columns:
+        return df.withColumn("batch_date", F.lit(None).cast("date"))
+    return df.withColumn("batch_date", F.col("batch_date").cast("date"))
 
 
 def empty_report(spark: SparkSession) -> DataFrame:
@@ -127,7 +134,4 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The saved report, or :func:`empty_report` when none is saved at ``path``."""
     if not report_exists(spark, path):
         return empty_report(spark)
-    df = spark.read.schema(REPORT_SCHEMA).options(**JSON_TIME_OPTIONS).json(path)
-    # Lists the writer left out as NULL come back empty, as they were written.
-    lists = ["hashtag_trends", "hourly", "peak_hours", "content_trends", "top_hashtags"]
-    return df.withColumns({c: F.coalesce(F.col(c), F.array().cast(REPORT_SCHEMA[c].dataType)) for c in lists})
+    return spark.read.schema(REPORT_SCHEMA).options(**JSON_TIME_OPTIONS).json(path)
