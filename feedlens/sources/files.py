@@ -17,8 +17,9 @@ from feedlens.functions.time import parse_event_time, utc_wall_clock
 from feedlens.schema import FLAT_SCHEMA, POST_SCHEMA, REPORT_SCHEMA
 
 # CSV settings that keep captions intact both ways: quotes doubled, no whitespace
-# trimming, multi-line records, and NULL written as an unquoted empty field while an
-# empty string is written as "".
+# trimming, multi-line records.  NULL is written as an unquoted empty field and an empty
+# string as "".  On reading, the NULL marker is a NUL character, which the parser puts in
+# place of unquoted empty fields only, so a quoted "" stays an empty string.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -36,6 +37,7 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "nullValue": "\u0000",
     "mode": "FAILFAST",
 }
 # JSON timestamps with all six fraction digits.
