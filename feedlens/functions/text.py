@@ -145,7 +145,9 @@ def re_word(word: str) -> bool:
 
 
 def with_bigrams(tokens: Column) -> Column:
-    """The tokens followed by every two adjacent tokens joined by one space."""
-    following = F.slice(tokens, 2, F.size(tokens))
-    pairs = F.zip_with(tokens, following, lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.concat(tokens, F.filter(pairs, lambda p: p.isNotNull()))
+    """The tokens followed by every two adjacent tokens joined by one space.
+
+    Tokens hold no spaces, so the pairs are the overlapping matches of ``token token`` in
+    the space-joined tokens, found by one zero-width lookahead per token start."""
+    pairs = F.regexp_extract_all(F.array_join(tokens, " "), F.lit(r"(?<!\S)(?=(\S+ \S+))"), 1)
+    return F.concat(tokens, pairs)

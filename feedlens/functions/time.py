@@ -10,19 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# YYYY-MM-DD, 'T' or one space, HH:MM:SS, up to six fraction digits, optional Z or offset.
-EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
+# YYYY-MM-DD, 'T' or one space, HH:MM:SS, up to six fraction digits, optional Z or offset;
+# group 1 is the wall clock without the zone.
+EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
 
 WEEK_CODES = ("sun1", "mon0", "mon1")
 
 
 def parse_event_time(col: Column | str) -> Column:
-    """Zone-less event time; other layouts and impossible dates give NULL, never an error."""
+    """Zone-less event time; other layouts and impossible dates give NULL, never an error.
+
+    One regular-expression pass extracts the wall clock (empty when the layout does not
+    match) and ``try_cast`` rejects impossible dates and times."""
     text = F.col(col) if isinstance(col, str) else col
-    wall = F.concat(
-        F.regexp_extract(text, EVENT_TIME_PATTERN, 1), F.lit(" "), F.regexp_extract(text, EVENT_TIME_PATTERN, 2)
-    )
-    return F.when(text.rlike(EVENT_TIME_PATTERN), wall.try_cast("timestamp_ntz"))
+    return F.regexp_extract(text, EVENT_TIME_PATTERN, 1).try_cast("timestamp_ntz")
 
 
 def utc_wall_clock(col: Column | str) -> Column:

@@ -292,9 +292,17 @@ def hashed_tfidf_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def caption_ngram_tfidf_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weights are written to a table in the working folder, so the cached term counts can
+    be released before the caller reads them."""
     from feedlens.plans.themes import ngram_tfidf, term_weight_rows
 
-    return term_weight_rows(ngram_tfidf(read_posts(spark, base_dir), max_features=1000, min_df=2))
+    tfidf = ngram_tfidf(read_posts(spark, base_dir), max_features=1000, min_df=2)
+    path = new_work_path(spark, "caption_tfidf")
+    try:
+        term_weight_rows(tfidf).write.parquet(path)
+    finally:
+        tfidf.release()
+    return spark.read.parquet(path)
 
 
 def _empty(spark: SparkSession, ddl: str) -> DataFrame:
@@ -304,21 +312,32 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
 def cluster_caption_themes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from feedlens.plans.themes import caption_themes
 
-    assigned, _ = caption_themes(read_posts(spark, base_dir), k=10, seed=42)
-    if assigned is None:
-        return _empty(spark, "post_id string, theme int")
-    return assigned.select("post_id", F.col("theme").cast("int").alias("theme"))
+    run = caption_themes(read_posts(spark, base_dir), k=10, seed=42)
+    try:
+        if run.assigned is None:
+            return _empty(spark, "post_id string, theme int")
+        path = new_work_path(spark, "caption_themes")
+        run.assigned.select("post_id", F.col("theme").cast("int").alias("theme")).write.parquet(path)
+    finally:
+        run.release()
+    return spark.read.parquet(path)
+
+
+THEME_SUMMARY_DDL = "theme string, top_terms array<string>, post_count bigint, avg_engagement double, posts_percentage double"
 
 
 def theme_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    from feedlens.plans.themes import caption_themes, theme_summary
-
-    assigned, tfidf = caption_themes(read_posts(spark, base_dir), k=10, seed=42)
-    if assigned is None:
-        return _empty(
-            spark, "theme string, top_terms array<string>, post_count bigint, avg_engagement double, posts_percentage double"
-        )
-    return theme_summary(assigned, tfidf.weights).orderBy("theme_index").drop("theme_index")
+    from feedlens.plans.themes import caption_themes, collect_theme_summary
+
+    run = caption_themes(read_posts(spark, base_dir), k=10, seed=42)
+    try:
+        rows = collect_theme_summary(run)
+    finally:
+        run.release()
+    return spark.createDataFrame(
+        [(r["theme"], r["top_terms"], r["post_count"], r["avg_engagement"], r["posts_percentage"]) for r in rows],
+        THEME_SUMMARY_DDL,
+    )
 
 
 # ---------------------------------------------------------------- sentiment model

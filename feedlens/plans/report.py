@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from feedlens.operators.engagement import best_hour, hourly_engagement, peak_hours, viral_posts
 from feedlens.operators.metrics import data_period
 from feedlens.operators.trends import hashtag_trends, prepare_posts
-from feedlens.plans.themes import caption_themes, theme_summary
+from feedlens.plans.themes import caption_themes, collect_theme_summary
 from feedlens.schema import HOUR_STRUCT, THEME_STRUCT, TREND_STRUCT
 
 
@@ -30,6 +30,21 @@ def _array_of(df: DataFrame, order_col: str, struct_type: T.StructType) -> Colum
     return df.select(F.coalesce(F.transform(entries, lambda e: e["v"]), empty).alias("a")).scalar()
 
 
+def _literal_themes(rows: list) -> Column:
+    """The collected theme rows as an array literal of ``THEME_STRUCT``."""
+    entries = [
+        F.struct(
+            F.lit(r["theme"]).alias("theme"),
+            F.array(*[F.lit(t) for t in r["top_terms"]]).cast("array<string>").alias("top_terms"),
+            F.lit(r["post_count"]).cast("bigint").alias("post_count"),
+            F.lit(r["avg_engagement"]).cast("double").alias("avg_engagement"),
+            F.lit(r["posts_percentage"]).cast("double").alias("posts_percentage"),
+        )
+        for r in rows
+    ]
+    return F.array(*entries).cast(T.ArrayType(THEME_STRUCT))
+
+
 def trend_report(
     posts: DataFrame,
     as_of: dt.datetime | None = None,
@@ -50,12 +65,13 @@ def trend_report(
     viral = viral_posts(posts, q)
     period = data_period(posts)
 
-    assigned, tfidf = caption_themes(posts, themes, seed)
-    if assigned is not None:
-        summary = theme_summary(assigned, tfidf.weights)
-        theme_array = _array_of(summary, "theme_index", THEME_STRUCT)
-    else:
-        theme_array = F.array().cast(T.ArrayType(THEME_STRUCT))
+    # At most `themes` summary rows come back; the clustering cache is released at once.
+    run = caption_themes(posts, themes, seed)
+    try:
+        theme_rows = collect_theme_summary(run)
+    finally:
+        run.release()
+    theme_array = _literal_themes(theme_rows)
 
     trend_array = _array_of(trends, "rank", TREND_STRUCT)
     stamp = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")

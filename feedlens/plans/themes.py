@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     HashingTF,
     IDF,
@@ -82,11 +82,11 @@ def caption_documents(posts: DataFrame, stop_words: list[str] | None = None) ->
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``(doc_key, post_id, term, tf)``: occurrences of each term in each document.  All of
-    a document's terms sit in one task, so map-side aggregation already yields exact counts
+    """``(doc_key, term, tf)``: occurrences of each term in each document.  All of a
+    document's terms sit in one task, so map-side aggregation already yields exact counts
     and only distinct (document, term) pairs are shuffled."""
-    occurrences = docs.select("doc_key", "post_id", F.explode("terms").alias("term"))
-    return occurrences.groupBy("doc_key", "post_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    occurrences = docs.select("doc_key", F.explode("terms").alias("term"))
+    return occurrences.groupBy("doc_key", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def fit_vocabulary(counts: DataFrame, documents: int, max_features: int = 1000, min_df: int = 2) -> Vocabulary:
@@ -105,14 +105,18 @@ def fit_vocabulary(counts: DataFrame, documents: int, max_features: int = 1000,
     return Vocabulary(terms, idf, documents)
 
 
-def term_weights(counts: DataFrame, vocab: Vocabulary) -> DataFrame:
+def term_weights(docs: DataFrame, counts: DataFrame, vocab: Vocabulary) -> DataFrame:
     """``(doc_key, post_id, term, weight)`` for every vocabulary term of every document,
     TF-IDF weighted and L2-normalised per document."""
     # The vocabulary holds at most max_features rows, so it is broadcast.
     weighted = counts.join(F.broadcast(vocab.frame(counts.sparkSession)), "term").select(
-        "doc_key", "post_id", "term", (F.col("tf") * F.col("idf")).alias("w")
+        "doc_key", "term", (F.col("tf") * F.col("idf")).alias("w")
+    )
+    norms = (
+        weighted.groupBy("doc_key")
+        .agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+        .join(docs.select("doc_key", "post_id"), "doc_key")
     )
-    norms = weighted.groupBy("doc_key").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     return weighted.join(norms, "doc_key").select(
         "doc_key", "post_id", "term", (F.col("w") / F.col("norm")).alias("weight")
     )
@@ -120,11 +124,19 @@ def term_weights(counts: DataFrame, vocab: Vocabulary) -> DataFrame:
 
 @dataclass
 class CaptionTfidf:
-    """Documents, their weighted terms and the vocabulary they were weighted with."""
+    """Documents, their weighted terms and the vocabulary they were weighted with.
+
+    ``counts`` is persisted because both the vocabulary fit and the weighting read it;
+    call :meth:`release` once the weights have been consumed."""
 
     documents: DataFrame
     weights: DataFrame
     vocabulary: Vocabulary
+    counts: DataFrame | None = None
+
+    def release(self) -> None:
+        if self.counts is not None:
+            self.counts.unpersist()
 
 
 def ngram_tfidf(
@@ -132,9 +144,9 @@ def ngram_tfidf(
 ) -> CaptionTfidf:
     """Fit the pruned n-gram vocabulary over all captions and weight every document."""
     docs = caption_documents(posts, stop_words)
-    counts = term_counts(docs)
+    counts = term_counts(docs).persist(StorageLevel.MEMORY_AND_DISK)
     vocab = fit_vocabulary(counts, docs.count(), max_features, min_df)
-    return CaptionTfidf(docs, term_weights(counts, vocab), vocab)
+    return CaptionTfidf(docs, term_weights(docs, counts, vocab), vocab, counts)
 
 
 def term_weight_rows(tfidf: CaptionTfidf) -> DataFrame:
@@ -157,19 +169,19 @@ def document_vectors(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
 
 def cluster_themes(
     vectors: DataFrame, k: int = 10, seed: int = 42, max_iter: int = 300
-) -> tuple[DataFrame | None, KMeansModel | None]:
+) -> tuple[DataFrame | None, DataFrame]:
     """Euclidean k-means over all documents, iterated until no centre moves (tolerance 0),
     so each document ends at its nearest centre and every centre is its members' mean.
-    Returns the documents with ``theme``, or ``None`` when there are fewer than ``k``."""
+    Returns the documents with ``theme`` (``None`` when there are fewer than ``k``) and the
+    persisted vectors, which the caller unpersists when done."""
     vectors = vectors.select("doc_key", "post_id", "total_engagement", "features").persist(
         StorageLevel.MEMORY_AND_DISK
     )
     if vectors.limit(k).count() < k:
-        vectors.unpersist()
-        return None, None
+        return None, vectors
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="theme")
     model = kmeans.fit(vectors)
-    return model.transform(vectors), model
+    return model.transform(vectors), vectors
 
 
 def theme_summary(assigned: DataFrame, weights: DataFrame, n_terms: int = 10) -> DataFrame:
@@ -210,11 +222,34 @@ def theme_summary(assigned: DataFrame, weights: DataFrame, n_terms: int = 10) ->
     )
 
 
+@dataclass
+class ThemeRun:
+    """A clustering run: documents with ``theme`` (``None`` when there are fewer documents
+    than themes), the TF-IDF it was built on, and the persisted vectors k-means iterated
+    over.  Call :meth:`release` once the results have been written or collected."""
+
+    assigned: DataFrame | None
+    tfidf: CaptionTfidf
+    vectors: DataFrame | None = None
+
+    def release(self) -> None:
+        self.tfidf.release()
+        if self.vectors is not None:
+            self.vectors.unpersist()
+
+
 def caption_themes(
     posts: DataFrame, k: int = 10, seed: int = 42, max_features: int = 1000, min_df: int = 2,
     stop_words: list[str] | None = None,
-) -> tuple[DataFrame | None, CaptionTfidf]:
-    """Vectorise captions and cluster them: (documents with ``theme`` or ``None``, TF-IDF)."""
+) -> ThemeRun:
+    """Vectorise captions and cluster them."""
     tfidf = ngram_tfidf(posts, max_features, min_df, stop_words)
-    assigned, _ = cluster_themes(document_vectors(tfidf.documents, tfidf.vocabulary), k, seed)
-    return assigned, tfidf
+    assigned, vectors = cluster_themes(document_vectors(tfidf.documents, tfidf.vocabulary), k, seed)
+    return ThemeRun(assigned, tfidf, vectors)
+
+
+def collect_theme_summary(run: ThemeRun, n_terms: int = 10) -> list:
+    """The theme summary rows (at most k), collected so the run's cache can be released."""
+    if run.assigned is None:
+        return []
+    return theme_summary(run.assigned, run.tfidf.weights, n_terms).orderBy("theme_index").collect()

@@ -83,7 +83,8 @@ def test_kmeans_partition_is_converged(spark, mid_dir):
     from feedlens.sources.tables import read_posts
 
     post_rows = read_posts(spark, mid_dir)
-    assigned, tfidf = themes.caption_themes(post_rows, k=10, seed=42)
+    run = themes.caption_themes(post_rows, k=10, seed=42)
+    assigned, tfidf = run.assigned, run.tfidf
     pdf = assigned.select("theme", vector_to_array("features").alias("v")).toPandas()
     x = np.stack(pdf["v"].to_numpy())
     labels = pdf["theme"].to_numpy()
@@ -99,12 +100,14 @@ def test_kmeans_partition_is_converged(spark, mid_dir):
     assert sum(r["post_count"] for r in summary) == len(labels)
     assert sum(r["posts_percentage"] for r in summary) == pytest.approx(100.0)
     assert all(len(r["top_terms"]) <= 10 for r in summary)
+    run.release()
 
 
 def test_too_few_documents_give_no_themes(spark):
     df = posts(spark, *[{"post_id": str(i), "content": c} for i, c in enumerate(CAPTIONS[:3])])
-    assigned, _ = themes.caption_themes(df, k=10, seed=42, stop_words=STOP)
-    assert assigned is None
+    run = themes.caption_themes(df, k=10, seed=42, stop_words=STOP)
+    assert run.assigned is None
+    run.release()
 
 
 def test_theme_summary_on_fixed_assignment(spark):
