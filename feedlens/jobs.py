@@ -266,13 +266,13 @@ def report_path(spark: SparkSession) -> str:
 
 
 def top_caption_hashtags_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    report = files.read_report(spark, report_path(spark))
-    return metrics.top_caption_hashtags(read_posts(spark, base_dir), 10, report)
+    path = report_path(spark)
+    return metrics.top_caption_hashtags(read_posts(spark, base_dir), 10, lambda: files.read_report(spark, path))
 
 
 def live_dashboard_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    report = files.read_report(spark, report_path(spark))
-    return metrics.live_dashboard_metrics(read_posts(spark, base_dir), 10, report)
+    path = report_path(spark)
+    return metrics.live_dashboard_metrics(read_posts(spark, base_dir), 10, lambda: files.read_report(spark, path))
 
 
 def dashboard_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:

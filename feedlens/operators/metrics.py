@@ -7,6 +7,8 @@ than joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,15 +79,19 @@ def _report_top(report: DataFrame, k: int) -> DataFrame:
     )
 
 
-def top_caption_hashtags(df: DataFrame, k: int = 10, report: DataFrame | None = None) -> DataFrame:
+ReportSource = DataFrame | Callable[[], DataFrame] | None
+
+
+def top_caption_hashtags(df: DataFrame, k: int = 10, report: ReportSource = None) -> DataFrame:
     """The ``k`` most frequent caption hashtags (ties by tag).  Only when rows exist but no
-    caption holds a tag are the first ``k`` trends of the saved ``report`` used instead."""
+    caption holds a tag are the first ``k`` trends of the saved report used instead;
+    ``report`` may be a loader, which is then called only in that case."""
     ranked = _ranked_top(caption_tag_counts(df), k)
     if report is None:
         return ranked
     # Two early-stopping probes decide whether the report is needed at all.
     if ranked.isEmpty() and not df.isEmpty():
-        return _report_top(report, k)
+        return _report_top(report() if callable(report) else report, k)
     return ranked
 
 
@@ -95,7 +101,7 @@ def _tag_array(ranked: DataFrame):
     return ranked.select(F.coalesce(as_struct, F.array().cast("array<struct<hashtag:string,count:bigint>>")))
 
 
-def live_dashboard_metrics(df: DataFrame, k: int = 10, report: DataFrame | None = None) -> DataFrame:
+def live_dashboard_metrics(df: DataFrame, k: int = 10, report: ReportSource = None) -> DataFrame:
     """The dashboard row: post count, mean filled engagement, counts of the three labels,
     the top caption hashtags with their counts, and posts per minute of landing time."""
     top = top_caption_hashtags(df, k, report)

@@ -16,14 +16,26 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    Caption cleaning and record decoding are CPU-bound per row; a table stored as one
+    large row group would otherwise be processed by a single task.  Large tables already
+    scan as many splits, and are returned unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed posts table ``social_posts``."""
-    return spark.read.parquet(table_path(base_dir, "social_posts"))
+    return spread_small_scan(spark.read.parquet(table_path(base_dir, "social_posts")))
 
 
 def read_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw topic records ``post_messages``."""
-    return spark.read.parquet(table_path(base_dir, "post_messages"))
+    return spread_small_scan(spark.read.parquet(table_path(base_dir, "post_messages")))
 
 
 @dataclass(frozen=True)

@@ -73,3 +73,24 @@ def test_report_round_trip(spark, scratch):
     files.write_report(report, path)
     back = files.read_report(spark, path).collect()
     assert len(back) == 1 and back[0] == report.first()
+
+
+def test_trend_report_sections_agree(spark, mid_dir):
+    from feedlens import jobs
+    from feedlens.operators import engagement
+    from feedlens.sources.tables import read_posts
+
+    report = jobs.trend_report_job(spark, mid_dir).first()
+    posts = read_posts(spark, mid_dir)
+    assert report["total_posts"] == posts.count()
+    assert report["top_hashtags"] == [t["hashtag"] for t in report["hashtag_trends"][:5]]
+    assert [t["hashtag"] for t in report["hashtag_trends"]] == [
+        r["hashtag"] for r in jobs.trending_hashtags_24h_job(spark, mid_dir).orderBy("rank").collect()
+    ]
+    assert [h["hour"] for h in report["hourly"]] == sorted(h["hour"] for h in report["hourly"])
+    peaks = sorted(r["hour"] for r in engagement.peak_hours(engagement.hourly_engagement(posts)).collect())
+    assert report["peak_hours"] == peaks
+    assert report["viral_posts"] == jobs.viral_posts_job(spark, mid_dir).count()
+    assert report["trending_themes"] == len(report["content_trends"]) <= 10
+    assert sum(t["post_count"] for t in report["content_trends"]) == report["total_posts"]
+    assert report["peak_engagement_hour"] == jobs.best_posting_hour_job(spark, mid_dir).first()["hour"]
