@@ -28,11 +28,17 @@ def prepare_posts(df: DataFrame) -> DataFrame:
 def recent_posts(df: DataFrame, hours: int = 24) -> DataFrame:
     """Rows whose event time is at or after the data's latest event time minus ``hours``.
 
-    The anchor is a scalar subquery (one partial max per task), so the filter is a narrow
-    pass with no join.  Rows without a parsable time are dropped."""
+    The anchor is computed first, as one global maximum (a partial max per task), and
+    enters the plan as a literal, so the window is a narrow filter with no join and the
+    later aggregates do not recompute it.  Rows without a parsable time are dropped; no
+    parsable time at all gives no rows."""
     df = df if "event_time" in df.columns else df.withColumn("event_time", parse_event_time("timestamp"))
-    latest = df.select(F.max("event_time")).scalar()
-    return df.where(F.col("event_time") >= latest - F.make_dt_interval(hours=F.lit(hours)))
+    latest = df.agg(F.max("event_time")).first()[0]
+    if latest is None:
+        return df.where(F.lit(False))
+    # ISO text keeps the wall clock exact whatever the session or process time zone.
+    cutoff = F.lit(latest.isoformat(sep=" ")).cast("timestamp_ntz") - F.make_dt_interval(hours=F.lit(hours))
+    return df.where(F.col("event_time") >= cutoff)
 
 
 def _tag_rows(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
