@@ -30,6 +30,15 @@ ORACLE_FILES = {
     "account_activity": "operators/account_activity.sql",
     "parse_event_time": "operators/parse_event_time.sql",
     "punctuation_counts": "operators/punctuation_counts.sql",
+    "clean_captions_strict": "operators/clean_captions_strict.sql",
+    "clean_captions_light": "operators/clean_captions_light.sql",
+    "strip_caption_tags": "operators/strip_caption_tags.sql",
+    "caption_hashtags": "operators/caption_hashtags.sql",
+    "post_tag_features": "operators/post_tag_features.sql",
+    "calendar_parts": "operators/calendar_parts.sql",
+    "temporal_flags": "operators/temporal_flags.sql",
+    "content_quality_scores": "operators/content_quality_scores.sql",
+    "engagement_features": "operators/engagement_features.sql",
 }
 
 
