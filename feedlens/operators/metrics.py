@@ -23,7 +23,7 @@ from feedlens.sources.tables import TermLists
 
 def data_period(df: DataFrame) -> DataFrame:
     """Earliest and latest parsable event time, and the number of rows."""
-    event_time = parse_event_time("timestamp")
+    event_time = F.col("event_time") if "event_time" in df.columns else parse_event_time("timestamp")
     return df.agg(
         F.min(event_time).alias("start"), F.max(event_time).alias("end"), F.count(F.lit(1)).alias("total_posts")
     )

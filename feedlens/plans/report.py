@@ -19,6 +19,7 @@ from feedlens.operators.metrics import data_period
 from feedlens.operators.trends import hashtag_trends, prepare_posts
 from feedlens.plans.themes import caption_themes, collect_theme_summary
 from feedlens.schema import HOUR_STRUCT, THEME_STRUCT, TREND_STRUCT
+from feedlens.session import checkpoint_root
 
 
 def _array_of(df: DataFrame, order_col: str, struct_type: T.StructType) -> Column:
@@ -56,14 +57,20 @@ def trend_report(
     themes: int = 10,
     seed: int = 42,
 ) -> DataFrame:
-    """Build the report row.  ``analysis_timestamp`` is ``as_of`` or the time the query runs."""
-    posts = prepare_posts(posts)
-    trends = hashtag_trends(posts, hours, min_mentions, k)
-    hourly = hourly_engagement(posts)
+    """Build the report row.  ``analysis_timestamp`` is ``as_of`` or the time the query runs.
+
+    The sections read the same few columns many times, so the parsed narrow projection
+    (no captions) is checkpointed once to the session's checkpoint folder; every section
+    then reads parsed times and totals instead of re-parsing the source."""
+    checkpoint_root(posts.sparkSession)
+    columns = ["post_id", "timestamp", "hashtags", "likes", "comments", "shares", "saves"]
+    narrow = prepare_posts(posts.select(*columns)).checkpoint()
+    trends = hashtag_trends(narrow, hours, min_mentions, k)
+    hourly = hourly_engagement(narrow)
     peaks = peak_hours(hourly, factor)
     best = best_hour(hourly)
-    viral = viral_posts(posts, q)
-    period = data_period(posts)
+    viral = viral_posts(narrow, q)
+    period = data_period(narrow)
 
     # At most `themes` summary rows come back; the clustering cache is released at once.
     run = caption_themes(posts, themes, seed)
