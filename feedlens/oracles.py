@@ -39,6 +39,17 @@ ORACLE_FILES = {
     "temporal_flags": "operators/temporal_flags.sql",
     "content_quality_scores": "operators/content_quality_scores.sql",
     "engagement_features": "operators/engagement_features.sql",
+    "lexicon_word_counts": "operators/lexicon_word_counts.sql",
+    "lexicon_word_presence": "operators/lexicon_word_presence.sql",
+    "sentiment_vocabulary": "operators/sentiment_vocabulary.sql",
+    "encode_sentiment_labels": "operators/encode_sentiment_labels.sql",
+    "standardize_numeric_features": "operators/standardize_numeric_features.sql",
+    "preview_posts": "operators/preview_posts.sql",
+    "top_caption_hashtags": "operators/top_caption_hashtags.sql",
+    "live_dashboard_metrics": "operators/live_dashboard_metrics.sql",
+    "recent_posts_window": "operators/recent_posts_window.sql",
+    "fill_post_defaults": "operators/fill_post_defaults.sql",
+    "flat_post_features": "operators/flat_post_features.sql",
 }
 
 
