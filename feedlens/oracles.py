@@ -50,6 +50,8 @@ ORACLE_FILES = {
     "recent_posts_window": "operators/recent_posts_window.sql",
     "fill_post_defaults": "operators/fill_post_defaults.sql",
     "flat_post_features": "operators/flat_post_features.sql",
+    "engagement_velocity": "operators/engagement_velocity.sql",
+    "enrich_posts_strict": "operators/enrich_posts_strict.sql",
 }
 
 
