@@ -29,17 +29,20 @@ DEFAULT_AS_OF = dt.datetime(2025, 6, 29, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def parse_event_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each post's textual timestamp as a zone-less event time (wall clock as written)."""
     posts = read_posts(spark, base_dir)
     return posts.select("post_id", "timestamp", parse_event_time("timestamp").alias("event_time"))
 
 
 def calendar_parts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event hour of day and the weekday under the Sunday-1, Monday-0 and Monday-1 codings."""
     posts = read_posts(spark, base_dir)
     cal = features.calendar_columns(parse_event_time("timestamp"))
     return posts.select("post_id", *[c.alias(n) for n, c in cal.items()])
 
 
 def temporal_flags_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Peak-hour, weekend and business-hours flags of each post's UTC landing time."""
     from feedlens.functions.time import utc_wall_clock
 
     posts = read_posts(spark, base_dir)
@@ -48,6 +51,7 @@ def temporal_flags_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def engagement_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-post engagement total, rate per like, per-word rates and spread over the counters."""
     posts = read_posts(spark, base_dir)
     wc = features.strict_text_columns()["word_count"]
     cols = features.engagement_columns(wc)
@@ -56,6 +60,7 @@ def engagement_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def engagement_velocity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each post's age at landing in hours and its engagement per hour of age."""
     from feedlens.functions.engagement import engagement_velocity, total_engagement
 
     posts = read_posts(spark, base_dir)
@@ -66,6 +71,7 @@ def engagement_velocity_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def content_quality_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Step scores for caption length and hashtag use, and words per hashtag."""
     from feedlens.functions.tags import array_count
 
     posts = read_posts(spark, base_dir)
@@ -75,67 +81,81 @@ def content_quality_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fill_post_defaults_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts with missing values replaced by neutral defaults, as model training expects."""
     return features.fill_defaults(read_posts(spark, base_dir)).select(*POST_COLUMNS)
 
 
 def clean_captions_strict_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strictly cleaned captions with their length and word count."""
     cols = features.strict_text_columns()
     return read_posts(spark, base_dir).select("post_id", *[c.alias(n) for n, c in cols.items()])
 
 
 def clean_captions_light_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lightly cleaned captions (punctuation and emoji kept) with length and token count."""
     cols = features.light_text_columns()
     return read_posts(spark, base_dir).select("post_id", *[c.alias(n) for n, c in cols.items()])
 
 
 def strip_caption_tags_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Caption prose without hashtags and mentions, the input of theme detection."""
     return read_posts(spark, base_dir).select("post_id", X.strip_tags("content").alias("prose"))
 
 
 def punctuation_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exclamation and question marks in each raw caption."""
     cols = features.punctuation_columns()
     return read_posts(spark, base_dir).select("post_id", *[c.alias(n) for n, c in cols.items()])
 
 
 def lexicon_word_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole-word sentiment lexicon counts per caption and their ratio."""
     cols = features.lexicon_count_columns(read_term_lists(spark, base_dir))
     return read_posts(spark, base_dir).select("post_id", *[c.alias(n) for n, c in cols.items()])
 
 
 def lexicon_word_presence_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many distinct short-lexicon words occur anywhere in each lightly cleaned caption."""
     cols = features.lexicon_presence_columns(read_term_lists(spark, base_dir))
     return read_posts(spark, base_dir).select("post_id", *[c.alias(n) for n, c in cols.items()])
 
 
 def post_tag_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag and mention counts, joined tag text and the tracked-tag flags of each post."""
     cols = features.tag_columns(read_term_lists(spark, base_dir))
     return read_posts(spark, base_dir).select("post_id", *[c.alias(n) for n, c in cols.items()])
 
 
 def caption_hashtags_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hashtags written in each caption, as the dashboard reads them."""
     return read_posts(spark, base_dir).select("post_id", X.caption_tags("content").alias("caption_tags"))
 
 
 def enrich_posts_strict_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed post with the strict enrichment columns."""
     return features.enrich_posts_strict(read_posts(spark, base_dir), read_term_lists(spark, base_dir))
 
 
 def flat_post_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every post as the 23 flat features of the dashboard and the daily files."""
     return features.flat_post_features(read_posts(spark, base_dir), read_term_lists(spark, base_dir))
 
 
 def advanced_post_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The strict enrichment extended by sentiment, engagement, timing and quality columns."""
     terms = read_term_lists(spark, base_dir)
     return features.advanced_post_features(features.enrich_posts_strict(read_posts(spark, base_dir), terms), terms)
 
 
 def post_feature_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each post's fixed-order numeric feature vector, ending with the tracked-tag flags."""
     terms = read_term_lists(spark, base_dir)
     advanced = features.advanced_post_features(features.enrich_posts_strict(read_posts(spark, base_dir), terms), terms)
     return features.feature_vector(advanced, terms)
 
 
 def recent_posts_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The posts of the last 24 hours of the data, anchored at its latest event time."""
     return trends.recent_posts(read_posts(spark, base_dir), 24)
 
 
@@ -143,78 +163,97 @@ def recent_posts_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hashtag_occurrence_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each exact hashtag occurs, for tags seen at least five times."""
     return trends.hashtag_occurrence_counts(read_posts(spark, base_dir), 5)
 
 
 def hashtag_engagement_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hashtag: the posts carrying it and their mean engagement."""
     return trends.hashtag_engagement(read_posts(spark, base_dir))
 
 
 def trending_hashtags_24h_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 hashtags trending over the last 24 hours of data (the flagship ranking)."""
     return trends.hashtag_trends(read_posts(spark, base_dir), hours=24, min_mentions=5, k=20)
 
 
 def daily_hashtag_trends_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trend ranking computed for every calendar day of the history."""
     return trends.daily_hashtag_trends(read_posts(spark, base_dir), min_mentions=5, k=20)
 
 
 def hashtag_hour_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each hashtag's use and engagement spread over the hours of the day."""
     return trends.hashtag_hour_profile(read_posts(spark, base_dir))
 
 
 def hourly_engagement_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Engagement mean, count and sample deviation per event hour of day."""
     return engagement.hourly_engagement(read_posts(spark, base_dir))
 
 
 def peak_engagement_hours_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours whose mean engagement is well above the average of hourly means."""
     return engagement.peak_hours(engagement.hourly_engagement(read_posts(spark, base_dir)), 1.2)
 
 
 def best_posting_hour_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hour of day with the highest mean engagement."""
     return engagement.best_hour(engagement.hourly_engagement(read_posts(spark, base_dir)))
 
 
 def viral_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts above the exact 95th percentile of total engagement."""
     return engagement.viral_posts(read_posts(spark, base_dir), 0.95)
 
 
 def viral_posts_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts above an approximate 95th percentile, computed in one bounded-memory pass."""
     return engagement.viral_posts_approx(read_posts(spark, base_dir), 0.95, 0.01)
 
 
 def data_period_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The event-time span of the posts and their number."""
     return metrics.data_period(read_posts(spark, base_dir))
 
 
 def sentiment_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts per sentiment label as written: the class balance training sees."""
     return metrics.sentiment_distribution(read_posts(spark, base_dir))
 
 
 def overview_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline numbers: posts, mean engagement and posts landed per minute."""
     return metrics.overview_metrics(read_posts(spark, base_dir))
 
 
 def preview_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first few enriched posts by post id, for a quick look at a batch."""
     return metrics.preview_posts(read_posts(spark, base_dir), read_term_lists(spark, base_dir), 5)
 
 
 def sentiment_by_hour_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label counts and shares per event hour of day."""
     return metrics.sentiment_by_hour(read_posts(spark, base_dir))
 
 
 def lexicon_label_agreement_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels against the polarity the lexicon counts suggest, to judge label quality."""
     return metrics.lexicon_label_agreement(read_posts(spark, base_dir), read_term_lists(spark, base_dir))
 
 
 def duplicate_post_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Post ids landed more than once, separating exact replays from later snapshots."""
     return audits.duplicate_post_audit(read_posts(spark, base_dir))
 
 
 def ingest_lag_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per posting day, how late posts were landed, with late and clock-skewed counts."""
     return audits.ingest_lag_profile(read_posts(spark, base_dir))
 
 
 def account_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: posts, engagement, hashtag variety, active period and handles used."""
     return audits.account_activity(read_posts(spark, base_dir))
 
 
@@ -222,6 +261,7 @@ def account_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_post_messages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw topic record decoded into the typed post fields and stamped."""
     return messages.parse_post_messages(read_messages(spark, base_dir), DEFAULT_AS_OF)
 
 
@@ -233,6 +273,7 @@ def validate_post_messages_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def message_hashtag_trends_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 24-hour trend ranking computed straight from the raw topic backlog."""
     posts = messages.parse_post_messages(read_messages(spark, base_dir), DEFAULT_AS_OF)
     return trends.hashtag_trends(posts, hours=24, min_mentions=5, k=20)
 
@@ -248,12 +289,14 @@ def publish_posts_to_topic_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def land_posts_parquet_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append the posts to a landing table partitioned by event date and read it back."""
     path = new_work_path(spark, "landed")
     files.write_posts_parquet(read_posts(spark, base_dir), path)
     return files.read_posts_parquet(spark, path)
 
 
 def daily_csv_round_trip_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the flat features as daily headed CSV folders and read them back losslessly."""
     path = new_work_path(spark, "daily")
     flat = features.flat_post_features(read_posts(spark, base_dir), read_term_lists(spark, base_dir))
     files.write_daily_csv(flat, path, DEFAULT_AS_OF)
@@ -266,16 +309,19 @@ def report_path(spark: SparkSession) -> str:
 
 
 def top_caption_hashtags_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most frequent caption hashtags, falling back to the saved report's trends."""
     path = report_path(spark)
     return metrics.top_caption_hashtags(read_posts(spark, base_dir), 10, lambda: files.read_report(spark, path))
 
 
 def live_dashboard_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard's one-row summary over all landed posts."""
     path = report_path(spark)
     return metrics.live_dashboard_metrics(read_posts(spark, base_dir), 10, lambda: files.read_report(spark, path))
 
 
 def dashboard_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The health view of the landed data set and the saved report."""
     path = report_path(spark)
     report = files.read_report(spark, path) if files.report_exists(spark, path) else None
     return metrics.dashboard_profile(spark, table_path(base_dir, "social_posts"), report)
@@ -285,6 +331,7 @@ def dashboard_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hashed_tfidf_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hashed 1,000-slot TF-IDF vectors of the cleaned captions."""
     from feedlens.plans.themes import hashed_tfidf
 
     posts = read_posts(spark, base_dir).select("post_id", X.clean_text_strict("content").alias("cleaned_content"))
@@ -310,6 +357,7 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
 
 
 def cluster_caption_themes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every post's caption theme from k-means over caption TF-IDF; written, then read back."""
     from feedlens.plans.themes import caption_themes
 
     run = caption_themes(read_posts(spark, base_dir), k=10, seed=42)
@@ -327,6 +375,7 @@ THEME_SUMMARY_DDL = "theme string, top_terms array<string>, post_count bigint, a
 
 
 def theme_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per caption theme: heaviest terms, size, mean engagement and share of posts."""
     from feedlens.plans.themes import caption_themes, collect_theme_summary
 
     run = caption_themes(read_posts(spark, base_dir), k=10, seed=42)
@@ -344,12 +393,14 @@ def theme_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sentiment_vocabulary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sentiment model's word vocabulary, ids by descending frequency."""
     from feedlens.plans.sentiment import build_vocabulary
 
     return build_vocabulary(read_posts(spark, base_dir), 10_000)
 
 
 def encode_caption_sequences_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each caption as a fixed-length sequence of vocabulary ids."""
     from feedlens.plans.sentiment import build_vocabulary, encode_sequences
 
     posts = read_posts(spark, base_dir)
@@ -357,18 +408,21 @@ def encode_caption_sequences_job(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def standardize_numeric_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The model's eleven numeric inputs standardised over all posts."""
     from feedlens.plans.sentiment import standardize
 
     return standardize(read_posts(spark, base_dir))
 
 
 def encode_sentiment_labels_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sentiment labels mapped to class indexes in code-point order."""
     from feedlens.plans.sentiment import encode_labels
 
     return encode_labels(read_posts(spark, base_dir))
 
 
 def stratified_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A seeded train/validation/test split that keeps every label's share."""
     from feedlens.plans.sentiment import stratified_split
 
     return stratified_split(read_posts(spark, base_dir), 0.2, 0.2, 42).select("post_id", "label", "part")
@@ -404,18 +458,22 @@ def _trained_model(spark: SparkSession, base_dir: str):
 
 
 def train_sentiment_classifier_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train, save, reload and evaluate the sentiment classifier; the test-part report."""
     return _trained_model(spark, base_dir)[1]
 
 
 def train_with_early_stopping_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-round training and validation losses of the sentiment classifier."""
     return _trained_model(spark, base_dir)[2]
 
 
 def sentiment_classification_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support of the classifier on the test part."""
     return _trained_model(spark, base_dir)[1]
 
 
 def score_post_sentiment_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every post scored by the saved sentiment model."""
     from feedlens.plans.sentiment import load_model, predict_sentiment
 
     model = load_model(_trained_model(spark, base_dir)[0])
@@ -462,6 +520,7 @@ def _run_to_end(queries) -> None:
 
 
 def stream_enrich_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Consume the topic as a stream into an enriched Parquet table; the table once caught up."""
     from feedlens.streaming.jobs import stream_enrich
 
     out = new_work_path(spark, "enriched_stream")
@@ -473,6 +532,7 @@ def stream_enrich_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drain_posts_to_daily_csv_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Consume the topic backlog once into daily CSV folders, quarantining non-objects."""
     from feedlens.streaming.jobs import drain_to_daily_csv
 
     out = new_work_path(spark, "daily_stream")
@@ -490,6 +550,7 @@ def drain_posts_to_daily_csv_job(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def stream_live_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the dashboard counters in streaming state; the metrics once caught up."""
     from feedlens.streaming.jobs import stream_live_counts
 
     snapshot = new_work_path(spark, "live_counts")
@@ -499,6 +560,7 @@ def stream_live_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_score_sentiment_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score topic records with the saved model as they arrive; the predictions table."""
     from feedlens.plans.sentiment import load_model
     from feedlens.streaming.jobs import stream_score
 

@@ -52,6 +52,10 @@ ORACLE_FILES = {
     "flat_post_features": "operators/flat_post_features.sql",
     "engagement_velocity": "operators/engagement_velocity.sql",
     "enrich_posts_strict": "operators/enrich_posts_strict.sql",
+    "advanced_post_features": "operators/advanced_post_features.sql",
+    "post_feature_vectors": "operators/post_feature_vectors.sql",
+    "land_posts_parquet": "operators/land_posts_parquet.sql",
+    "daily_csv_round_trip": "operators/daily_csv_round_trip.sql",
 }
 
 
