@@ -13,7 +13,7 @@ from feedlens.functions import engagement as E
 from feedlens.functions import tags as G
 from feedlens.functions import text as X
 from feedlens.functions import time as TM
-from feedlens.schema import COUNTERS, POST_COLUMNS, TEXT_COLUMNS, VECTOR_LEADING_COLUMNS
+from feedlens.schema import COUNTERS, TEXT_COLUMNS, VECTOR_LEADING_COLUMNS
 from feedlens.sources.tables import TermLists
 
 
@@ -252,11 +252,6 @@ def feature_vector(advanced: DataFrame, terms: TermLists, cols: list[str] | None
     return advanced.select("post_id", features.alias("features"))
 
 
-def post_columns(df: DataFrame) -> DataFrame:
-    """Just the 18 landed-post columns, in table order."""
-    return df.select(*POST_COLUMNS)
-
-
 def parse_tag_lists(df: DataFrame, column: str) -> DataFrame:
     """``post_id`` and ``tags`` recovered from tag lists stored as text in ``column``."""
     return df.select("post_id", X.parse_tag_list(column).alias("tags"))

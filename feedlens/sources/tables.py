@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # A word list is configuration, not data: refuse anything implausibly large before
 # bringing it to the driver.
@@ -87,12 +86,3 @@ def term_lists_from_frame(df: DataFrame) -> TermLists:
 
 def read_term_lists(spark: SparkSession, base_dir: str) -> TermLists:
     return term_lists_from_frame(spark.read.parquet(table_path(base_dir, "term_lists")))
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
-
-
-def with_row_key(df: DataFrame, name: str = "doc_key") -> DataFrame:
-    """Attach a unique 64-bit row key (post ids repeat, so they cannot key a document)."""
-    return df.withColumn(name, F.monotonically_increasing_id())

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import messages, metrics
 from feedlens.operators.features import enrich_posts_strict, flat_post_features
-from feedlens.schema import WIRE_FIELDS
 from feedlens.sources import files, topic
 from feedlens.sources.tables import read_messages, read_term_lists
 from feedlens.streaming import jobs as streams

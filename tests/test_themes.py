@@ -6,7 +6,6 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from feedlens.plans import themes
 from tests.rows import posts
