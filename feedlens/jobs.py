@@ -156,7 +156,7 @@ def post_feature_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recent_posts_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The posts of the last 24 hours of the data, anchored at its latest event time."""
-    return trends.recent_posts(read_posts(spark, base_dir), 24)
+    return trends.recent_posts(read_posts(spark, base_dir, spread=False), 24)
 
 
 # ---------------------------------------------------------------- aggregations
@@ -164,67 +164,67 @@ def recent_posts_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hashtag_occurrence_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each exact hashtag occurs, for tags seen at least five times."""
-    return trends.hashtag_occurrence_counts(read_posts(spark, base_dir), 5)
+    return trends.hashtag_occurrence_counts(read_posts(spark, base_dir, spread=False), 5)
 
 
 def hashtag_engagement_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per hashtag: the posts carrying it and their mean engagement."""
-    return trends.hashtag_engagement(read_posts(spark, base_dir))
+    return trends.hashtag_engagement(read_posts(spark, base_dir, spread=False))
 
 
 def trending_hashtags_24h_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 hashtags trending over the last 24 hours of data (the flagship ranking)."""
-    return trends.hashtag_trends(read_posts(spark, base_dir), hours=24, min_mentions=5, k=20)
+    return trends.hashtag_trends(read_posts(spark, base_dir, spread=False), hours=24, min_mentions=5, k=20)
 
 
 def daily_hashtag_trends_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The trend ranking computed for every calendar day of the history."""
-    return trends.daily_hashtag_trends(read_posts(spark, base_dir), min_mentions=5, k=20)
+    return trends.daily_hashtag_trends(read_posts(spark, base_dir, spread=False), min_mentions=5, k=20)
 
 
 def hashtag_hour_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """How each hashtag's use and engagement spread over the hours of the day."""
-    return trends.hashtag_hour_profile(read_posts(spark, base_dir))
+    return trends.hashtag_hour_profile(read_posts(spark, base_dir, spread=False))
 
 
 def hourly_engagement_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Engagement mean, count and sample deviation per event hour of day."""
-    return engagement.hourly_engagement(read_posts(spark, base_dir))
+    return engagement.hourly_engagement(read_posts(spark, base_dir, spread=False))
 
 
 def peak_engagement_hours_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hours whose mean engagement is well above the average of hourly means."""
-    return engagement.peak_hours(engagement.hourly_engagement(read_posts(spark, base_dir)), 1.2)
+    return engagement.peak_hours(engagement.hourly_engagement(read_posts(spark, base_dir, spread=False)), 1.2)
 
 
 def best_posting_hour_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hour of day with the highest mean engagement."""
-    return engagement.best_hour(engagement.hourly_engagement(read_posts(spark, base_dir)))
+    return engagement.best_hour(engagement.hourly_engagement(read_posts(spark, base_dir, spread=False)))
 
 
 def viral_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts above the exact 95th percentile of total engagement."""
-    return engagement.viral_posts(read_posts(spark, base_dir), 0.95)
+    return engagement.viral_posts(read_posts(spark, base_dir, spread=False), 0.95)
 
 
 def viral_posts_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts above an approximate 95th percentile, computed in one bounded-memory pass."""
-    return engagement.viral_posts_approx(read_posts(spark, base_dir), 0.95, 0.01)
+    return engagement.viral_posts_approx(read_posts(spark, base_dir, spread=False), 0.95, 0.01)
 
 
 def data_period_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The event-time span of the posts and their number."""
-    return metrics.data_period(read_posts(spark, base_dir))
+    return metrics.data_period(read_posts(spark, base_dir, spread=False))
 
 
 def sentiment_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts per sentiment label as written: the class balance training sees."""
-    return metrics.sentiment_distribution(read_posts(spark, base_dir))
+    return metrics.sentiment_distribution(read_posts(spark, base_dir, spread=False))
 
 
 def overview_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline numbers: posts, mean engagement and posts landed per minute."""
-    return metrics.overview_metrics(read_posts(spark, base_dir))
+    return metrics.overview_metrics(read_posts(spark, base_dir, spread=False))
 
 
 def preview_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -234,7 +234,7 @@ def preview_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sentiment_by_hour_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label counts and shares per event hour of day."""
-    return metrics.sentiment_by_hour(read_posts(spark, base_dir))
+    return metrics.sentiment_by_hour(read_posts(spark, base_dir, spread=False))
 
 
 def lexicon_label_agreement_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -244,17 +244,17 @@ def lexicon_label_agreement_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 def duplicate_post_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Post ids landed more than once, separating exact replays from later snapshots."""
-    return audits.duplicate_post_audit(read_posts(spark, base_dir))
+    return audits.duplicate_post_audit(read_posts(spark, base_dir, spread=False))
 
 
 def ingest_lag_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per posting day, how late posts were landed, with late and clock-skewed counts."""
-    return audits.ingest_lag_profile(read_posts(spark, base_dir))
+    return audits.ingest_lag_profile(read_posts(spark, base_dir, spread=False))
 
 
 def account_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account: posts, engagement, hashtag variety, active period and handles used."""
-    return audits.account_activity(read_posts(spark, base_dir))
+    return audits.account_activity(read_posts(spark, base_dir, spread=False))
 
 
 # ---------------------------------------------------------------- topic records
@@ -569,3 +569,18 @@ def stream_score_sentiment_job(spark: SparkSession, base_dir: str) -> DataFrame:
     query = stream_score(_message_stream(spark, base_dir), model, out, f"{out}_checkpoint", trigger_seconds=10)
     _run_to_end([query])
     return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------- output audit
+
+
+def output_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit what a daily run leaves behind: the flat features of every post, the saved
+    trend report and the sentiment model trained in this session, if any."""
+    from feedlens.operators.outputs import audit_outputs
+
+    flat = features.flat_post_features(read_posts(spark, base_dir), read_term_lists(spark, base_dir))
+    path = report_path(spark)
+    report = files.read_report(spark, path) if files.report_exists(spark, path) else None
+    trained = _TRAINED.get((spark.sparkContext.applicationId, base_dir))
+    return audit_outputs(spark, flat, report, trained[0] if trained else None)

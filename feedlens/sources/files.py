@@ -61,9 +61,16 @@ def write_posts_parquet(df: DataFrame, path: str) -> None:
     dated.write.mode("append").partitionBy("event_date").parquet(path)
 
 
-def read_posts_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Every file of a landed-posts folder; a missing folder is an error."""
-    return spark.read.schema(LANDED_SCHEMA).parquet(path)
+def read_posts_parquet(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Every file of a landed-posts folder (or, with ``max_files``, the first files in name
+    order, for a quick sample run); a missing folder is an error."""
+    df = spark.read.schema(LANDED_SCHEMA).parquet(path)
+    if max_files is None:
+        return df
+    chosen = sorted(df.inputFiles())[:max_files]
+    if not chosen:
+        return df.limit(0)
+    return spark.read.schema(LANDED_SCHEMA).option("basePath", path).parquet(*chosen)
 
 
 def batch_date(as_of: dt.datetime | Column | None) -> Column:

@@ -27,9 +27,11 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landed posts table ``social_posts``."""
-    return spread_small_scan(spark.read.parquet(table_path(base_dir, "social_posts")))
+def read_posts(spark: SparkSession, base_dir: str, spread: bool = True) -> DataFrame:
+    """The landed posts table ``social_posts``.  ``spread=False`` suits light aggregations
+    over a few narrow columns, where spreading a small scan costs more than it saves."""
+    df = spark.read.parquet(table_path(base_dir, "social_posts"))
+    return spread_small_scan(df) if spread else df
 
 
 def read_messages(spark: SparkSession, base_dir: str) -> DataFrame:

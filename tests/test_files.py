@@ -94,3 +94,24 @@ def test_trend_report_sections_agree(spark, mid_dir):
     assert report["trending_themes"] == len(report["content_trends"]) <= 10
     assert sum(t["post_count"] for t in report["content_trends"]) == report["total_posts"]
     assert report["peak_engagement_hour"] == jobs.best_posting_hour_job(spark, mid_dir).first()["hour"]
+
+
+def test_landing_reader_file_cap(spark, scratch):
+    df = tricky(spark)
+    path = os.path.join(scratch, "capped")
+    files.write_posts_parquet(df, path)
+    all_rows = files.read_posts_parquet(spark, path).count()
+    assert files.read_posts_parquet(spark, path, max_files=1).count() < all_rows
+    assert files.read_posts_parquet(spark, path, max_files=100).count() == all_rows
+
+
+def test_output_audit(spark, scratch):
+    from feedlens.operators.outputs import audit_outputs
+
+    df = tricky(spark)
+    missing = {r["check"]: r["status"] for r in audit_outputs(spark, df.limit(0), None, None).collect()}
+    assert missing == {"processed_data": "warning", "trend_report": "critical", "hashtag_trends": "warning",
+                       "sentiment_model": "critical"}
+    report = files.empty_report(spark)
+    got = {r["check"]: r["status"] for r in audit_outputs(spark, df, report, os.path.join(scratch, "none")).collect()}
+    assert got == {"processed_data": "ok", "trend_report": "ok", "hashtag_trends": "warning", "sentiment_model": "critical"}
