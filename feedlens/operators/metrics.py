@@ -89,8 +89,10 @@ def top_caption_hashtags(df: DataFrame, k: int = 10, report: ReportSource = None
     ranked = _ranked_top(caption_tag_counts(df), k)
     if report is None:
         return ranked
-    # Two early-stopping probes decide whether the report is needed at all.
-    if ranked.isEmpty() and not df.isEmpty():
+    # Early-stopping probes (they stop at the first matching row) decide whether the
+    # report is needed at all; the tag aggregation itself runs once, in the result.
+    tagged = df.where(F.size(caption_tags("content")) > 0)
+    if tagged.isEmpty() and not df.isEmpty():
         return _report_top(report() if callable(report) else report, k)
     return ranked
 
