@@ -89,12 +89,12 @@ def top_caption_hashtags(df: DataFrame, k: int = 10, report: ReportSource = None
     ranked = _ranked_top(caption_tag_counts(df), k)
     if report is None:
         return ranked
-    # Early-stopping probes (they stop at the first matching row) decide whether the
-    # report is needed at all; the tag aggregation itself runs once, in the result.
-    tagged = df.where(F.size(caption_tags("content")) > 0)
-    if tagged.isEmpty() and not df.isEmpty():
-        return _report_top(report() if callable(report) else report, k)
-    return ranked
+    # The ranking has at most k rows: computing it once tells whether any caption holds a
+    # tag, and the report is read only when none does while rows exist.
+    top = ranked.collect()
+    if top or df.isEmpty():
+        return df.sparkSession.createDataFrame(top, "rank int, hashtag string, count bigint")
+    return _report_top(report() if callable(report) else report, k)
 
 
 def _tag_array(ranked: DataFrame):

@@ -210,3 +210,16 @@ def test_daily_trends_and_hour_profile(spark):
     prof = {(r["hashtag"], r["hour"]): r for r in trends.hashtag_hour_profile(df).collect()}
     assert prof[("#a", 1)]["share"] == pytest.approx(1 / 3) and prof[("#b", 1)]["share"] == pytest.approx(1 / 3)
     assert prof[("#a", 3)]["count"] == 2 and prof[("#a", 3)]["posts"] == 1 and prof[("#a", 3)]["share"] == 1.0
+
+
+def test_dashboard_profile_missing_folder_and_report(spark, small_dir):
+    import os
+
+    from feedlens.sources.files import empty_report
+
+    missing = metrics.dashboard_profile(spark, os.path.join(small_dir, "no_such_table.parquet"), None).first()
+    assert (missing["total_rows"], missing["data_available"], missing["columns"]) == (0, False, [])
+    assert (missing["report_available"], missing["report_sections"]) == (False, [])
+    present = metrics.dashboard_profile(spark, os.path.join(small_dir, "social_posts.parquet"), empty_report(spark)).first()
+    assert present["data_available"] and present["columns"][0] == "post_id" and len(present["columns"]) == 18
+    assert present["report_sections"][:2] == ["analysis_timestamp", "period_start"]
