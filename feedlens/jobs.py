@@ -16,7 +16,7 @@ from feedlens.functions import text as X
 from feedlens.functions.time import parse_event_time
 from feedlens.operators import audits, engagement, features, messages, metrics, trends
 from feedlens.schema import POST_COLUMNS
-from feedlens.session import new_work_path, work_root
+from feedlens.session import checkpoint_root, new_work_path, work_root
 from feedlens.sources import files, topic
 from feedlens.sources.tables import read_messages, read_posts, read_term_lists, table_path
 
@@ -441,6 +441,7 @@ def _trained_model(spark: SparkSession, base_dir: str):
 
     key = (spark.sparkContext.applicationId, base_dir)
     if key not in _TRAINED:
+        checkpoint_root(spark)
         split = S.stratified_split(read_posts(spark, base_dir), 0.2, 0.2, 42)
         split = split.checkpoint()
         result = S.train_with_early_stopping(split, rounds=20, patience=5)
