@@ -13,12 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions import text as X
-from feedlens.functions.time import parse_event_time
+from feedlens.functions.engagement import engagement_velocity, total_engagement
+from feedlens.functions.tags import array_count
+from feedlens.functions.time import parse_event_time, utc_wall_clock
 from feedlens.operators import audits, engagement, features, messages, metrics, trends
+from feedlens.operators.outputs import audit_outputs
+from feedlens.plans import sentiment as S
+from feedlens.plans.report import trend_report
+from feedlens.plans.sentiment import (
+    build_vocabulary,
+    encode_labels,
+    encode_sequences,
+    load_model,
+    predict_sentiment,
+    standardize,
+    stratified_split,
+)
+from feedlens.plans.themes import caption_themes, collect_theme_summary, hashed_tfidf, ngram_tfidf, term_weight_rows
 from feedlens.schema import POST_COLUMNS
 from feedlens.session import checkpoint_root, new_work_path, work_root
 from feedlens.sources import files, topic
 from feedlens.sources.tables import read_messages, read_posts, read_term_lists, table_path
+from feedlens.streaming.jobs import drain_to_daily_csv, stream_enrich, stream_live_counts, stream_score
 
 # The fixed processing time stamped by jobs whose output would otherwise depend on the
 # wall clock (decoding, daily files): the end of the data's time range.
@@ -43,8 +59,6 @@ def calendar_parts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def temporal_flags_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Peak-hour, weekend and business-hours flags of each post's UTC landing time."""
-    from feedlens.functions.time import utc_wall_clock
-
     posts = read_posts(spark, base_dir)
     flags = features.temporal_flag_columns(utc_wall_clock("processed_timestamp"))
     return posts.select("post_id", *[c.alias(n) for n, c in flags.items()])
@@ -61,8 +75,6 @@ def engagement_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def engagement_velocity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each post's age at landing in hours and its engagement per hour of age."""
-    from feedlens.functions.engagement import engagement_velocity, total_engagement
-
     posts = read_posts(spark, base_dir)
     age = features.hours_since_post(parse_event_time("timestamp"))
     return posts.select(
@@ -72,8 +84,6 @@ def engagement_velocity_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def content_quality_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Step scores for caption length and hashtag use, and words per hashtag."""
-    from feedlens.functions.tags import array_count
-
     posts = read_posts(spark, base_dir)
     wc = features.strict_text_columns()["word_count"]
     q = features.quality_columns(wc, array_count("hashtags"))
@@ -332,8 +342,6 @@ def dashboard_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hashed_tfidf_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hashed 1,000-slot TF-IDF vectors of the cleaned captions."""
-    from feedlens.plans.themes import hashed_tfidf
-
     posts = read_posts(spark, base_dir).select("post_id", X.clean_text_strict("content").alias("cleaned_content"))
     return hashed_tfidf(posts, 1000).select("post_id", F.col("tfidf").alias("features"))
 
@@ -341,8 +349,6 @@ def hashed_tfidf_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def caption_ngram_tfidf_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weights are written to a table in the working folder, so the cached term counts can
     be released before the caller reads them."""
-    from feedlens.plans.themes import ngram_tfidf, term_weight_rows
-
     tfidf = ngram_tfidf(read_posts(spark, base_dir), max_features=1000, min_df=2)
     path = new_work_path(spark, "caption_tfidf")
     try:
@@ -358,8 +364,6 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
 
 def cluster_caption_themes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every post's caption theme from k-means over caption TF-IDF; written, then read back."""
-    from feedlens.plans.themes import caption_themes
-
     run = caption_themes(read_posts(spark, base_dir), k=10, seed=42)
     try:
         if run.assigned is None:
@@ -376,8 +380,6 @@ THEME_SUMMARY_DDL = "theme string, top_terms array<string>, post_count bigint, a
 
 def theme_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per caption theme: heaviest terms, size, mean engagement and share of posts."""
-    from feedlens.plans.themes import caption_themes, collect_theme_summary
-
     run = caption_themes(read_posts(spark, base_dir), k=10, seed=42)
     try:
         rows = collect_theme_summary(run)
@@ -394,37 +396,27 @@ def theme_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sentiment_vocabulary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sentiment model's word vocabulary, ids by descending frequency."""
-    from feedlens.plans.sentiment import build_vocabulary
-
     return build_vocabulary(read_posts(spark, base_dir), 10_000)
 
 
 def encode_caption_sequences_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each caption as a fixed-length sequence of vocabulary ids."""
-    from feedlens.plans.sentiment import build_vocabulary, encode_sequences
-
     posts = read_posts(spark, base_dir)
     return encode_sequences(posts, build_vocabulary(posts, 10_000), 100)
 
 
 def standardize_numeric_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The model's eleven numeric inputs standardised over all posts."""
-    from feedlens.plans.sentiment import standardize
-
     return standardize(read_posts(spark, base_dir))
 
 
 def encode_sentiment_labels_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sentiment labels mapped to class indexes in code-point order."""
-    from feedlens.plans.sentiment import encode_labels
-
     return encode_labels(read_posts(spark, base_dir))
 
 
 def stratified_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """A seeded train/validation/test split that keeps every label's share."""
-    from feedlens.plans.sentiment import stratified_split
-
     return stratified_split(read_posts(spark, base_dir), 0.2, 0.2, 42).select("post_id", "label", "part")
 
 
@@ -437,8 +429,6 @@ def _trained_model(spark: SparkSession, base_dir: str):
     """Train (once per session and folder), save, reload and check the sentiment model.
 
     Returns (saved path, test-part classification report, round history)."""
-    from feedlens.plans import sentiment as S
-
     key = (spark.sparkContext.applicationId, base_dir)
     if key not in _TRAINED:
         checkpoint_root(spark)
@@ -475,8 +465,6 @@ def sentiment_classification_report_job(spark: SparkSession, base_dir: str) -> D
 
 def score_post_sentiment_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every post scored by the saved sentiment model."""
-    from feedlens.plans.sentiment import load_model, predict_sentiment
-
     model = load_model(_trained_model(spark, base_dir)[0])
     scored = predict_sentiment(read_posts(spark, base_dir), model)
     return scored.select("post_id", "predicted_label", "prob_negative", "prob_neutral", "prob_positive")
@@ -487,8 +475,6 @@ def score_post_sentiment_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trend_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the report, save it where the dashboard reads it, and return it as saved."""
-    from feedlens.plans.report import trend_report
-
     path = report_path(spark)
     files.write_report(trend_report(read_posts(spark, base_dir)), path)
     return files.read_report(spark, path)
@@ -496,8 +482,6 @@ def trend_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trend_report_round_trip_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the report to a fresh location twice (the second replaces the first) and load it."""
-    from feedlens.plans.report import trend_report
-
     path = new_work_path(spark, "report")
     report = trend_report(read_posts(spark, base_dir)).checkpoint()
     files.write_report(report, path)
@@ -522,8 +506,6 @@ def _run_to_end(queries) -> None:
 
 def stream_enrich_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consume the topic as a stream into an enriched Parquet table; the table once caught up."""
-    from feedlens.streaming.jobs import stream_enrich
-
     out = new_work_path(spark, "enriched_stream")
     query = stream_enrich(
         _message_stream(spark, base_dir), read_term_lists(spark, base_dir), out, f"{out}_checkpoint", trigger_seconds=10
@@ -534,8 +516,6 @@ def stream_enrich_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drain_posts_to_daily_csv_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consume the topic backlog once into daily CSV folders, quarantining non-objects."""
-    from feedlens.streaming.jobs import drain_to_daily_csv
-
     out = new_work_path(spark, "daily_stream")
     queries = drain_to_daily_csv(
         _message_stream(spark, base_dir, maxFilesPerTrigger=1),
@@ -552,8 +532,6 @@ def drain_posts_to_daily_csv_job(spark: SparkSession, base_dir: str) -> DataFram
 
 def stream_live_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep the dashboard counters in streaming state; the metrics once caught up."""
-    from feedlens.streaming.jobs import stream_live_counts
-
     snapshot = new_work_path(spark, "live_counts")
     query = stream_live_counts(_message_stream(spark, base_dir), snapshot, f"{snapshot}_checkpoint", trigger_seconds=10)
     _run_to_end([query])
@@ -562,9 +540,6 @@ def stream_live_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_score_sentiment_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score topic records with the saved model as they arrive; the predictions table."""
-    from feedlens.plans.sentiment import load_model
-    from feedlens.streaming.jobs import stream_score
-
     model = load_model(_trained_model(spark, base_dir)[0])
     out = new_work_path(spark, "scored_stream")
     query = stream_score(_message_stream(spark, base_dir), model, out, f"{out}_checkpoint", trigger_seconds=10)
@@ -578,8 +553,6 @@ def stream_score_sentiment_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def output_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit what a daily run leaves behind: the flat features of every post, the saved
     trend report and the sentiment model trained in this session, if any."""
-    from feedlens.operators.outputs import audit_outputs
-
     flat = features.flat_post_features(read_posts(spark, base_dir), read_term_lists(spark, base_dir))
     path = report_path(spark)
     report = files.read_report(spark, path) if files.report_exists(spark, path) else None
