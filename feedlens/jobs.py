@@ -29,7 +29,14 @@ from feedlens.plans.sentiment import (
     standardize,
     stratified_split,
 )
-from feedlens.plans.themes import caption_themes, collect_theme_summary, hashed_tfidf, ngram_tfidf, term_weight_rows
+from feedlens.plans.themes import (
+    caption_themes,
+    collect_theme_summary,
+    hashed_tfidf,
+    ngram_tfidf,
+    sparse_slots,
+    term_weight_rows,
+)
 from feedlens.schema import POST_COLUMNS
 from feedlens.session import checkpoint_root, new_work_path, work_root
 from feedlens.sources import files, topic
@@ -341,9 +348,11 @@ def dashboard_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hashed_tfidf_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hashed 1,000-slot TF-IDF vectors of the cleaned captions."""
+    """Hashed 1,000-slot TF-IDF vectors of the cleaned captions, as the non-zero slots and
+    their weights."""
     posts = read_posts(spark, base_dir).select("post_id", X.clean_text_strict("content").alias("cleaned_content"))
-    return hashed_tfidf(posts, 1000).select("post_id", F.col("tfidf").alias("features"))
+    slots, weights = sparse_slots("tfidf")
+    return hashed_tfidf(posts, 1000).select("post_id", slots.alias("slots"), weights.alias("weights"))
 
 
 def caption_ngram_tfidf_job(spark: SparkSession, base_dir: str) -> DataFrame:

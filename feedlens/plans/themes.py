@@ -21,10 +21,11 @@ from pyspark.ml.feature import (
     ElementwiseProduct,
     Normalizer,
     StopWordsRemover,
-    Tokenizer,
+    RegexTokenizer,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
@@ -41,16 +42,28 @@ def default_stop_words() -> list[str]:
 
 
 def hashed_tfidf(df: DataFrame, num_features: int = 1000, text_col: str = "cleaned_content") -> DataFrame:
-    """Whitespace tokens of the cleaned caption, English stop words removed, hashed into
-    ``num_features`` term-frequency slots and weighted by inverse document frequency."""
+    """Whitespace tokens of the cleaned caption (empty pieces dropped), English stop words
+    removed, hashed into ``num_features`` term-frequency slots and weighted by inverse
+    document frequency."""
     prepared = df.withColumn("_text", F.coalesce(F.col(text_col), F.lit("")))
-    tokens = Tokenizer(inputCol="_text", outputCol="_words").transform(prepared)
+    tokenizer = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"\s+", minTokenLength=1)
+    tokens = tokenizer.transform(prepared)
     filtered = StopWordsRemover(inputCol="_words", outputCol="_filtered").transform(tokens)
     tf = HashingTF(inputCol="_filtered", outputCol="_tf", numFeatures=num_features).transform(filtered)
     model = IDF(inputCol="_tf", outputCol="tfidf").fit(tf)
     return model.transform(tf).drop("_text", "_words", "_filtered", "_tf")
 
 
+def sparse_slots(vector_col: str) -> tuple[Column, Column]:
+    """The non-zero slots of an ML vector column and their weights, as two plain arrays
+    that any reader (Arrow, Parquet, SQL engines) understands."""
+    pairs = F.filter(
+        F.transform(vector_to_array(vector_col), lambda x, i: F.struct(i.alias("slot"), x.alias("weight"))),
+        lambda p: p["weight"] != 0,
+    )
+    return F.transform(pairs, lambda p: p["slot"]), F.transform(pairs, lambda p: p["weight"])
+
+
 # ---------------------------------------------------------------- n-gram TF-IDF
 
 
