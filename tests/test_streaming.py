@@ -84,14 +84,23 @@ def test_drain_quarantines_and_writes_each_record_once(spark, small_dir, topic_d
 
 def test_live_counts_match_batch_metrics(spark, small_dir, topic_dir):
     snapshot, ckpt = os.path.join(topic_dir, "snap"), os.path.join(topic_dir, "ckpt3")
-    for upto in (2, 4):
-        q = streams.stream_live_counts(_stream(spark, _link_batches(topic_dir, upto)), snapshot, ckpt, trigger_seconds=None)
-        q.awaitTermination()
+
+    def batch_metrics(parts):
+        source = spark.read.parquet(*[os.path.join(topic_dir, "in", f"batch={i}") for i in parts])
+        decoded = messages.parse_post_messages(source.where(F.json_object_keys("value").isNotNull()))
+        return metrics.live_dashboard_metrics(decoded).drop("processing_rate").first()
+
+    q = streams.stream_live_counts(_stream(spark, _link_batches(topic_dir, 2)), snapshot, ckpt, trigger_seconds=None)
+    q.awaitTermination()
+    assert metrics.live_metrics_from_counts(spark.read.parquet(snapshot)).first() == batch_metrics([0, 1])
+    q = streams.stream_live_counts(_stream(spark, _link_batches(topic_dir, 4)), snapshot, ckpt, trigger_seconds=None)
+    q.awaitTermination()
     got = metrics.live_metrics_from_counts(spark.read.parquet(snapshot)).first()
     source = read_messages(spark, small_dir).where(F.json_object_keys("value").isNotNull())
     posts = messages.parse_post_messages(source)
     want = metrics.live_dashboard_metrics(posts).drop("processing_rate").first()
     assert got == want
+    assert got == batch_metrics([0, 1, 2, 3])
 
 
 def test_score_stream_matches_batch(spark, small_dir, topic_dir):
