@@ -11,7 +11,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedlens.functions.engagement import filled_total_engagement
 from feedlens.functions.text import caption_tags
@@ -188,16 +187,6 @@ def lexicon_label_agreement(df: DataFrame, terms: TermLists) -> DataFrame:
     return counts.withColumn("share", share)
 
 
-LIVE_COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("engagement", T.LongType()),
-    ]
-)
-
-
 def live_count_rows(posts: DataFrame) -> DataFrame:
     """Posts as additive counter rows ``(kind, key, n, engagement)``: one ``posts`` row, one
     ``label`` row for the three dashboard labels and one ``tag`` row per caption tag.
