@@ -34,8 +34,8 @@ from feedlens.plans.themes import (
     collect_theme_summary,
     hashed_tfidf,
     ngram_tfidf,
-    sparse_slots,
     term_weight_rows,
+    with_sparse_slots,
 )
 from feedlens.schema import POST_COLUMNS
 from feedlens.session import checkpoint_root, new_work_path, work_root
@@ -351,8 +351,7 @@ def hashed_tfidf_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hashed 1,000-slot TF-IDF vectors of the cleaned captions, as the non-zero slots and
     their weights."""
     posts = read_posts(spark, base_dir).select("post_id", X.clean_text_strict("content").alias("cleaned_content"))
-    slots, weights = sparse_slots("tfidf")
-    return hashed_tfidf(posts, 1000).select("post_id", slots.alias("slots"), weights.alias("weights"))
+    return with_sparse_slots(hashed_tfidf(posts, 1000), "tfidf", ["post_id"])
 
 
 def caption_ngram_tfidf_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -54,14 +54,20 @@ def hashed_tfidf(df: DataFrame, num_features: int = 1000, text_col: str = "clean
     return model.transform(tf).drop("_text", "_words", "_filtered", "_tf")
 
 
-def sparse_slots(vector_col: str) -> tuple[Column, Column]:
-    """The non-zero slots of an ML vector column and their weights, as two plain arrays
-    that any reader (Arrow, Parquet, SQL engines) understands."""
+def with_sparse_slots(df: DataFrame, vector_col: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``slots`` and ``weights``: the non-zero slots of an ML vector
+    column and their weights, as two plain arrays that any reader understands.  The
+    (slot, weight) pairs are built once, in their own projection."""
     pairs = F.filter(
         F.transform(vector_to_array(vector_col), lambda x, i: F.struct(i.alias("slot"), x.alias("weight"))),
         lambda p: p["weight"] != 0,
     )
-    return F.transform(pairs, lambda p: p["slot"]), F.transform(pairs, lambda p: p["weight"])
+    paired = df.select(*keep, pairs.alias("_pairs"))
+    return paired.select(
+        *keep,
+        F.transform("_pairs", lambda p: p["slot"]).alias("slots"),
+        F.transform("_pairs", lambda p: p["weight"]).alias("weights"),
+    )
 
 
 # ---------------------------------------------------------------- n-gram TF-IDF

@@ -125,13 +125,13 @@ def test_theme_summary_on_fixed_assignment(spark):
 
 def test_hashed_tfidf_slots(spark):
     from feedlens import jobs
-    from feedlens.plans.themes import hashed_tfidf, sparse_slots
     from feedlens.functions import text as X
+    from feedlens.plans.themes import hashed_tfidf, with_sparse_slots
 
     df = posts(spark, *[{"post_id": str(i), "content": c} for i, c in enumerate(CAPTIONS)])
     cleaned = df.select("post_id", X.clean_text_strict("content").alias("cleaned_content"))
-    slots, weights = sparse_slots("tfidf")
-    rows = {r["post_id"]: r for r in hashed_tfidf(cleaned, 1000).select("post_id", slots.alias("s"), weights.alias("w"), "tfidf").collect()}
+    vectors = with_sparse_slots(hashed_tfidf(cleaned, 1000), "tfidf", ["post_id", "tfidf"])
+    rows = {r["post_id"]: r for r in vectors.withColumnsRenamed({"slots": "s", "weights": "w"}).collect()}
     for r in rows.values():
         assert list(r["s"]) == [int(i) for i in r["tfidf"].indices if r["tfidf"][int(i)] != 0]
         assert all(0 <= s < 1000 for s in r["s"]) and len(r["s"]) == len(r["w"])
