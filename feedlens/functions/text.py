@@ -130,7 +130,7 @@ def theme_tokens(prose: Column, stop_words: list[str]) -> Column:
 
     Stop words are rejected by a lookahead inside the extraction pattern, so the filter
     costs no per-token lookup."""
-    words = sorted({w for w in stop_words if re_word(w)})
+    words = sorted({w for w in stop_words if is_word(w)})
     if words:
         stop = "|".join(r"\Q" + w + r"\E" for w in words)
         pattern = rf"(?<!{WORD})(?!(?:{stop})(?!{WORD})){THEME_TOKEN}"
@@ -139,7 +139,7 @@ def theme_tokens(prose: Column, stop_words: list[str]) -> Column:
     return F.regexp_extract_all(F.lower(prose), F.lit(pattern), 0)
 
 
-def re_word(word: str) -> bool:
+def is_word(word: str) -> bool:
     """True when ``word`` consists of word characters only, so it can equal a token."""
     return bool(word) and all(ch.isalnum() or ch == "_" for ch in word)
 
