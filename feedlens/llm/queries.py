@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import bpe, decontaminate, html_text, language, quality, token_counts, url_filter
+from feedlens.llm import bpe, decontaminate, html_text, jaccard_join, language, quality, token_counts, url_filter
 from feedlens.session import checkpoint_root
 from feedlens.sources.tables import table_path
 
@@ -112,3 +112,9 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = read_table(spark, base_dir, "pages").select("page_id", "url", "html")
     return html_text.extract(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class of near-duplicate texts that each document belongs to, and its number of links."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return jaccard_join.similar_classes(docs).withColumnRenamed("id", "doc_id")
