@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import bpe, decontaminate, html_text, jaccard_join, language, quality, token_counts, url_filter
+from feedlens.llm import bpe, decontaminate, html_text, jaccard_join, language, quality, repeated_text, token_counts, url_filter
 from feedlens.session import checkpoint_root
 from feedlens.sources.tables import table_path
 
@@ -118,3 +118,12 @@ def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class of near-duplicate texts that each document belongs to, and its number of links."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     return jaccard_join.similar_classes(docs).withColumnRenamed("id", "doc_id")
+
+
+def repeated_text_cuts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What remains of every document without the 400-byte strings that occur more than once."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    cut = repeated_text.remove_repeats(docs)
+    return cut.select(
+        "doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256")
+    )
