@@ -11,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import bpe, decontaminate, html_text, jaccard_join, language, quality, repeated_text, token_counts, url_filter
+from feedlens.llm import (
+    bpe,
+    context_mixing,
+    decontaminate,
+    html_text,
+    jaccard_join,
+    language,
+    quality,
+    repeated_text,
+    token_counts,
+    url_filter,
+)
 from feedlens.session import checkpoint_root
 from feedlens.sources.tables import table_path
 
@@ -127,3 +138,14 @@ def repeated_text_cuts(spark: SparkSession, base_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256")
     )
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """log10 probability of every document.  A tenth of the documents, by checksum of the id, is
+    held out from learning."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = context_mixing.score_texts(docs, held_out).withColumnRenamed("id", "doc_id")
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
