@@ -207,3 +207,11 @@ def judge(stats: DataFrame, model: DataFrame, lang_col: str = "lang", source_col
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF))
         .select(*[c for c in plain if c not in ("base_failed", "distance", "kept")], "base_failed", "distance", "kept")
     )
+
+
+def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
+    """The documents that pass the limits and are no outliers, with their own columns."""
+    stats = with_statistics(docs.select(text_col, lang_col, source_col), text_col)
+    model = fit(stats.drop(text_col), lang_col, source_col)
+    row = docs.select(F.struct(*docs.columns).alias("row"), text_col, lang_col, source_col)
+    return judge(with_statistics(row, text_col), model, lang_col, source_col).where("kept").select("row.*")
