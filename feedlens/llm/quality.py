@@ -70,15 +70,18 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     doc = docs.withColumn("words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     doc = _windows_twice(doc).withColumn("lines", lines)
-    return (
-        doc.withColumn("n_words", F.size("words").cast("long"))
-        .withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
-        .withColumn("n_symbols", F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"))
-        .withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
-        .withColumn("n_capitals", F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long"))
-        .withColumn("n_marks", F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s]")).cast("long"))
-        .drop("words", "lines")
-    )
+    counts = {
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.array_join("words", "")),
+        "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_repeat_words": F.col("n_repeat_words"),
+        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        "n_marks": F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s]")),
+    }
+    # Generated columns: a filter on a count is not pushed below and does not count again.
+    row = F.array(F.struct(*[c.cast("long").alias(name) for name, c in counts.items()]))
+    return doc.select(*[c for c in docs.columns if c not in counts], F.inline(row))
 
 
 def base_failed() -> Column:
@@ -211,7 +214,7 @@ def judge(stats: DataFrame, model: DataFrame, lang_col: str = "lang", source_col
 
 def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """The documents that pass the limits and are no outliers, with their own columns."""
-    stats = with_statistics(docs.select(text_col, lang_col, source_col), text_col)
-    model = fit(stats.drop(text_col), lang_col, source_col)
+    stats = with_statistics(docs.select(text_col, lang_col, source_col), text_col).drop(text_col)
+    model = fit(stats.checkpoint(), lang_col, source_col)
     row = docs.select(F.struct(*docs.columns).alias("row"), text_col, lang_col, source_col)
     return judge(with_statistics(row, text_col), model, lang_col, source_col).where("kept").select("row.*")

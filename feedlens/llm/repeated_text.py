@@ -19,9 +19,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from feedlens.llm.anchors import ANCHOR, LENGTH, SIDE, anchors
-from feedlens.llm.hashing import mix
 from feedlens.llm.suffix_array import suffix_array
 from feedlens.session import new_work_path
 
@@ -30,7 +30,7 @@ from feedlens.session import new_work_path
 STEP = 16
 FAMILIES = SIDE // STEP
 # Symbols that one suffix array takes.
-ARRAY = 1 << 20
+ARRAY = 1 << 19
 # Filter of the documents that hold a common anchor: a fixed number of bits, 8 MB.
 FILTER_BITS = 1 << 26
 BITMAP = 32768
@@ -109,22 +109,11 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for family in range(FAMILIES):
                     left, right = at - family * STEP, end + SIDE - (family + 1) * STEP
                     if left >= 0 and right <= len(data):
-                        common = hash_bytes(data[left:at] + data[end:right], anchor + family)
+                        common = xxh3_64_intdigest(data[left:at] + data[end:right], (anchor + family) % 2**64) - 2**63
                         rows.append((row, at, family, common, data[max(0, left - STEP) : left], data[right : right + STEP]))
         yield pd.DataFrame(rows, columns=["id", "at", "family", "common", "left", "right"])
 
 
-def hash_bytes(data: bytes, seed: int) -> int:
-    """64-bit hash of up to a few dozen bytes."""
-    words = np.frombuffer(data + bytes(-len(data) % 8), np.uint64)
-    total = np.uint64(seed & (2**64 - 1))
-    with np.errstate(over="ignore"):
-        for word in mix(words + np.arange(1, len(words) + 1, dtype=np.uint64)):
-            total = (total ^ word) * np.uint64(0x9FB21C651E98DF25)
-            total ^= total >> np.uint64(28)
-    return int(total.view(np.int64))
-
-
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Which strings around each anchor occur twice; rows come sorted by ``common``."""
     rest = None
@@ -265,3 +254,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rest = held.where("not _known").select(*plain, F.lit(None).cast(marks.schema["marks"].dataType).alias("marks"))
     return joined.unionByName(rest).withColumn("cut", F.pandas_udf(CUT)(_cut)(F.col(text_col), F.col("marks"))).drop("marks")
 
+
+
+def shorten(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All documents with their own columns, the repeated strings cut out of their texts.  A
+    character that a cut splits goes too; a text that was NULL stays NULL."""
+
+    @F.pandas_udf("string")
+    def readable(kept: pd.Series) -> pd.Series:
+        return pd.Series([bytes(k).decode("utf-8", "ignore") for k in kept], dtype=object)
+
+    text = F.when(F.col(text_col).isNotNull(), readable(F.col("cut.kept")))
+    return remove_repeats(docs, id_col, text_col).withColumn(text_col, text).select(*docs.columns)
