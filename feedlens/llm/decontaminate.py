@@ -44,7 +44,8 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW, item_col: str
             for item, text in zip(batch["item"], batch["text"]):
                 words = words_of(text)
                 runs = {b" ".join(words[i : i + window]).decode() for i in range(max(1, len(words) - window + 1))}
-                yield pd.DataFrame({"words": sorted(runs - {""}), "item": item})
+                found = sorted(runs - {""})
+                yield pd.DataFrame({"words": found, "item": [item] * len(found)}, dtype=object)
 
     rows = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
     return rows.mapInPandas(cut, "words string, item string").distinct()
