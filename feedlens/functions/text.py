@@ -24,8 +24,9 @@ VOCAB_SPLIT = r"[ \t\n!\"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~]+"
 # Theme tokens: runs of two or more word characters.
 THEME_TOKEN = r"[\p{L}\p{N}_]{2,}"
 # A list literal of quoted strings, single or double quoted.
-_QUOTED = r"""(?:'[^']*'|"(?:[^"\\]|\\.)*")"""
-TAG_LIST = rf"^\[\s*(?:{_QUOTED}(?:\s*,\s*{_QUOTED})*)?\s*\]$"
+_CLOSED = r"""\s*(?:,\s*['"]|\]\s*\z)"""
+_QUOTED = rf"""(?:'[^']*(?:'(?!{_CLOSED})[^']*)*'|"[^"]*(?:"(?!{_CLOSED})[^"]*)*")"""
+TAG_LIST = rf"^\[\s*(?:{_QUOTED}(?:\s*,\s*{_QUOTED})*)?\s*\]\z"
 
 
 def _text(col: Column | str) -> Column:
@@ -111,11 +112,13 @@ def caption_tags(col: Column | str) -> Column:
 
 def parse_tag_list(col: Column | str) -> Column:
     """Tags from a list literal stored as text (``['#a', '#b']``); anything that is not
-    a complete list of quoted strings gives an empty array."""
+    a complete list of quoted strings gives an empty array.  A quote ends a tag only before a
+    comma and the next quote, or before the last bracket; backslashes mean themselves."""
     text = F.col(col) if isinstance(col, str) else col
     empty = F.array().cast("array<string>")
-    parsed = F.from_json(text, "array<string>", {"allowSingleQuotes": "true"})
-    return F.when(text.rlike(TAG_LIST), F.coalesce(parsed, empty)).otherwise(empty)
+    quoted = F.regexp_extract_all(text, F.lit(_QUOTED), F.lit(0))
+    tags = F.transform(quoted, lambda t: F.substring(t, F.lit(2), F.length(t) - 2))
+    return F.when(text.rlike(TAG_LIST), tags).otherwise(empty)
 
 
 def vocabulary_words(cleaned: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # YYYY-MM-DD, 'T' or one space, HH:MM:SS, up to six fraction digits, optional Z or offset;
 # group 1 is the wall clock without the zone.
-EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
+EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}(?::?\d{2})?)?\z"
 
 WEEK_CODES = ("sun1", "mon0", "mon1")
 

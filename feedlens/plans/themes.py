@@ -1,8 +1,7 @@
 """Caption themes: TF-IDF over caption prose, k-means clustering and theme summaries.
 
-Per-document term counts are computed inside each row (sort the terms, count runs), so the
-only shuffle of the vectorizer is the document-frequency aggregation keyed by term, where
-map-side partial aggregation absorbs very common terms.  The pruned vocabulary (at most
+The documents are written to the checkpoint folder once, so that their keys stay the same in
+every later step.  Terms are counted per document within its own task, then aggregated by term.  The pruned vocabulary (at most
 ``max_features`` terms with their IDF) is the only state that reaches the driver; weighting
 and normalising join each document's terms to that broadcast vocabulary.  The same vocabulary drives a
 ``CountVectorizerModel`` whose sparse vectors feed Spark ML's distributed k-means.
@@ -31,6 +30,7 @@ from pyspark import StorageLevel
 
 from feedlens.functions import text as X
 from feedlens.functions.engagement import total_engagement
+from feedlens.session import checkpoint_root
 
 
 def default_stop_words() -> list[str]:
@@ -162,7 +162,8 @@ def ngram_tfidf(
     posts: DataFrame, max_features: int = 1000, min_df: int = 2, stop_words: list[str] | None = None
 ) -> CaptionTfidf:
     """Fit the pruned n-gram vocabulary over all captions and weight every document."""
-    docs = caption_documents(posts, stop_words)
+    checkpoint_root(posts.sparkSession)
+    docs = caption_documents(posts, stop_words).checkpoint()
     counts = term_counts(docs).persist(StorageLevel.MEMORY_AND_DISK)
     vocab = fit_vocabulary(counts, docs.count(), max_features, min_df)
     return CaptionTfidf(docs, term_weights(docs, counts, vocab), vocab, counts)
@@ -186,20 +187,31 @@ def document_vectors(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
     return Normalizer(p=2.0, inputCol="_tfidf", outputCol="features").transform(scaled).drop("_tf", "_tfidf")
 
 
+# Documents per partition of the clustered vectors.
+ROWS_PER_PART = 20_000
+
+
 def cluster_themes(
-    vectors: DataFrame, k: int = 10, seed: int = 42, max_iter: int = 300
+    vectors: DataFrame, k: int = 10, seed: int = 42, max_iter: int = 1000
 ) -> tuple[DataFrame | None, DataFrame]:
     """Euclidean k-means over all documents, iterated until no centre moves (tolerance 0),
     so each document ends at its nearest centre and every centre is its members' mean.
     Returns the documents with ``theme`` (``None`` when there are fewer than ``k``) and the
-    persisted vectors, which the caller unpersists when done."""
-    vectors = vectors.select("doc_key", "post_id", "total_engagement", "features").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    persisted vectors, which the caller unpersists when done.
+
+    The start depends on the partitions and their order, so both are made to follow from the
+    documents alone: the same posts and seed give the same themes on any cluster."""
+    vectors = vectors.select("doc_key", "post_id", "total_engagement", "features")
+    parts = -(-vectors.count() // ROWS_PER_PART) or 1
+    content = F.xxhash64(vector_to_array("features"), "total_engagement")
+    vectors = vectors.withColumn("_content", content).repartition(parts, "post_id", "_content")
+    vectors = vectors.sortWithinPartitions("post_id", "_content").drop("_content").persist(StorageLevel.MEMORY_AND_DISK)
     if vectors.limit(k).count() < k:
         return None, vectors
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="theme")
     model = kmeans.fit(vectors)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"themes did not settle within {max_iter} iterations")
     return model.transform(vectors), vectors
 
 

@@ -35,10 +35,13 @@ def build_session(master: str | None = None, app_name: str = "feedlens", conf: d
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a temporary folder only when unset."""
+    """The session's checkpoint folder.  Unset, it becomes a temporary folder in local mode; on a
+    cluster that is an error, as its machines do not share such a folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         current = tempfile.mkdtemp(prefix="feedlens-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

@@ -58,19 +58,13 @@ def write_posts_parquet(df: DataFrame, path: str) -> None:
     """Append posts to a Parquet folder partitioned by the date of their event time;
     unparsable times land in the NULL-date partition."""
     dated = df.withColumn("event_date", F.to_date(parse_event_time("timestamp")))
-    dated.write.mode("append").partitionBy("event_date").parquet(path)
+    # One task per date and bounded size writes it, instead of every task writing every date.
+    dated.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(path)
 
 
-def read_posts_parquet(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Every file of a landed-posts folder (or, with ``max_files``, the first files in name
-    order, for a quick sample run); a missing folder is an error."""
-    df = spark.read.schema(LANDED_SCHEMA).parquet(path)
-    if max_files is None:
-        return df
-    chosen = sorted(df.inputFiles())[:max_files]
-    if not chosen:
-        return df.limit(0)
-    return spark.read.schema(LANDED_SCHEMA).option("basePath", path).parquet(*chosen)
+def read_posts_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Every file of a landed-posts folder; a missing folder is an error."""
+    return spark.read.schema(LANDED_SCHEMA).parquet(path)
 
 
 def batch_date(as_of: dt.datetime | Column | None) -> Column:
@@ -86,7 +80,8 @@ def batch_date(as_of: dt.datetime | Column | None) -> Column:
 def write_daily_csv(flat: DataFrame, path: str, as_of: dt.datetime | Column | None = None) -> None:
     """Append flat features as headed CSV under ``batch_date=<UTC date of as_of>``."""
     dated = flat.withColumn("batch_date", batch_date(as_of))
-    dated.write.mode("append").partitionBy("batch_date").options(**CSV_WRITE_OPTIONS).csv(path)
+    # One task per date and bounded size writes it, instead of every task writing every date.
+    dated.hint("rebalance", "event_date").write.mode("append").partitionBy("batch_date").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_features_csv(spark: SparkSession, path: str) -> DataFrame:

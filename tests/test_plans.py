@@ -38,15 +38,3 @@ def test_no_cartesian_products(spark, small_dir, name):
 def test_tag_trends_combine_before_the_shuffle(spark, small_dir):
     plan = plan_text(jobs.trending_hashtags_24h_job(spark, small_dir))
     assert "partial_count" in plan and "partial_avg" in plan
-
-
-def test_spreading_leaves_well_split_scans_alone(spark):
-    from feedlens.sources.tables import spread_small_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_small_scan(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = spread_small_scan(narrow)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))

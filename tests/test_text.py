@@ -95,3 +95,17 @@ def test_theme_tokens_and_bigrams(spark):
     row = df.select(toks.alias("t"), X.with_bigrams(toks).alias("b")).first()
     assert row["t"] == ["cat", "dog", "déjà", "vu"]
     assert row["b"] == ["cat", "dog", "déjà", "vu", "cat dog", "dog déjà", "déjà vu"]
+
+
+def test_tag_lists_keep_backslashes_and_apostrophes(spark):
+    """Made-up tags with signs that other quoting rules would swallow."""
+    rows = [(r"['#a\b', '#it's', '#c']", [r"#a\b", "#it's", "#c"]), (r"['#a\x']", [r"#a\x"]), ("[]", []), ("['#a'", [])]
+    df = spark.createDataFrame(rows, "text string, tags array<string>")
+    assert all(r["got"] == r["tags"] for r in df.select("tags", X.parse_tag_list("text").alias("got")).collect())
+
+
+def test_event_time_rejects_a_line_break(spark):
+    from feedlens.functions.time import parse_event_time
+
+    df = spark.createDataFrame([("2025-06-01T10:00:00\n",), ("2025-06-01T10:00:00",)], "t string")
+    assert [r[0] is None for r in df.select(parse_event_time("t")).collect()] == [True, False]

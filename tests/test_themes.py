@@ -137,3 +137,41 @@ def test_hashed_tfidf_slots(spark):
         assert all(0 <= s < 1000 for s in r["s"]) and len(r["s"]) == len(r["w"])
     assert rows["7"]["s"] == []
     assert jobs.hashed_tfidf_vectors_job.__doc__
+
+
+def test_term_weights_belong_to_their_posts(spark, small_dir):
+    """Weights per post as computed from the collected documents one by one."""
+    import math
+    from collections import Counter, defaultdict
+
+    from feedlens import jobs
+    from feedlens.sources.tables import read_posts
+
+    docs = [(r["post_id"], Counter(r["terms"])) for r in themes.caption_documents(read_posts(spark, small_dir)).collect()]
+    total, df = Counter(), Counter()
+    for _, terms in docs:
+        total.update(terms)
+        df.update(terms.keys())
+    kept = sorted((t for t in total if df[t] >= 2), key=lambda t: (-total[t], t))[:1000]
+    idf = {t: math.log((1 + len(docs)) / (1 + df[t])) + 1 for t in kept}
+    expected = defaultdict(list)
+    for post, terms in docs:
+        weights = {t: n * idf[t] for t, n in terms.items() if t in idf}
+        norm = math.sqrt(sum(w * w for w in weights.values()))
+        for t, w in weights.items():
+            expected[post, t].append(round(w / norm, 6))
+    got = defaultdict(list)
+    for r in jobs.caption_ngram_tfidf_job(spark, small_dir).collect():
+        got[r["post_id"], r["term"]].append(round(r["weight"], 6))
+    assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in expected.items()}
+
+
+def test_themes_do_not_depend_on_the_partitions(spark, small_dir):
+    from feedlens.sources.tables import read_posts
+
+    found = []
+    for parts in (4, 8):
+        run = themes.caption_themes(read_posts(spark, small_dir).repartition(parts), k=10, seed=42)
+        found.append(sorted((r["post_id"], r["theme"]) for r in run.assigned.select("post_id", "theme").collect()))
+        run.release()
+    assert found[0] == found[1]
