@@ -8,6 +8,7 @@ under the session's shared working folder (see :mod:`feedlens.session`).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from feedlens.functions.engagement import engagement_velocity, total_engagement
 from feedlens.functions.tags import array_count
 from feedlens.functions.time import parse_event_time, utc_wall_clock
 from feedlens.operators import audits, engagement, features, messages, metrics, trends
+from feedlens.operators.merge import bad_records, merge_posts
 from feedlens.operators.outputs import audit_outputs
 from feedlens.plans import sentiment as S
 from feedlens.plans.report import trend_report
@@ -194,6 +196,11 @@ def trending_hashtags_24h_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.hashtag_trends(read_posts(spark, base_dir), hours=24, min_mentions=5, k=20)
 
 
+def hashtag_growth_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rising, falling and new hashtags: the last 24 hours against the 24 before."""
+    return trends.hashtag_growth(read_posts(spark, base_dir), hours=24, min_mentions=5)
+
+
 def daily_hashtag_trends_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The trend ranking computed for every calendar day of the history."""
     return trends.daily_hashtag_trends(read_posts(spark, base_dir), min_mentions=5, k=20)
@@ -284,14 +291,28 @@ def parse_post_messages_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_post_messages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classify records and write the defective ones, with their value, to a quarantine table."""
-    classified = messages.classify_messages(read_messages(spark, base_dir))
-    messages.quarantined(classified).write.mode("append").parquet(new_work_path(spark, "quarantine"))
-    return classified.select("partition", "offset", "key", "status", "is_retry")
+    records = read_messages(spark, base_dir)
+    messages.quarantined(records).write.mode("append").parquet(new_work_path(spark, "quarantine"))
+    return messages.validate_post_messages(records)
+
+
+def merge_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the topic backlog into the landed posts, one current row per post.  The merged table
+    replaces the one before; records that name no post go to a quarantine table."""
+    records = read_messages(spark, base_dir)
+    merged = merge_posts(read_posts(spark, base_dir), records)
+    path = folder_path(spark, "merged_posts", base_dir)
+    merged.write.mode("overwrite").parquet(path)
+    bad_records(records).write.parquet(new_work_path(spark, "quarantine"))
+    return spark.read.schema(merged.schema).parquet(path)
 
 
 def message_hashtag_trends_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 24-hour trend ranking computed straight from the raw topic backlog."""
     posts = messages.parse_post_messages(read_messages(spark, base_dir), DEFAULT_AS_OF)
+    # The ranking passes over the posts several times, so decode them once.
+    checkpoint_root(spark)
+    posts = trends.prepare_posts(posts).select("event_time", "total_engagement", "hashtags").checkpoint()
     return trends.hashtag_trends(posts, hours=24, min_mentions=5, k=20)
 
 
@@ -320,26 +341,31 @@ def daily_csv_round_trip_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return files.read_features_csv(spark, path)
 
 
-def report_path(spark: SparkSession) -> str:
+def folder_path(spark: SparkSession, name: str, base_dir: str) -> str:
+    """Where the table ``name`` made from the tables of ``base_dir`` is kept between jobs."""
+    return f"{work_root(spark)}/{name}-{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def report_path(spark: SparkSession, base_dir: str) -> str:
     """Where the trend report job saves the report the dashboard reads."""
-    return f"{work_root(spark)}/trend_report"
+    return folder_path(spark, "trend_report", base_dir)
 
 
 def top_caption_hashtags_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The most frequent caption hashtags, falling back to the saved report's trends."""
-    path = report_path(spark)
+    path = report_path(spark, base_dir)
     return metrics.top_caption_hashtags(read_posts(spark, base_dir), 10, lambda: files.read_report(spark, path))
 
 
 def live_dashboard_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The dashboard's one-row summary over all landed posts."""
-    path = report_path(spark)
+    path = report_path(spark, base_dir)
     return metrics.live_dashboard_metrics(read_posts(spark, base_dir), 10, lambda: files.read_report(spark, path))
 
 
 def dashboard_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The health view of the landed data set and the saved report."""
-    path = report_path(spark)
+    path = report_path(spark, base_dir)
     report = files.read_report(spark, path) if files.report_exists(spark, path) else None
     return metrics.dashboard_profile(spark, table_path(base_dir, "social_posts"), report)
 
@@ -428,16 +454,22 @@ def stratified_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return stratified_split(read_posts(spark, base_dir), 0.2, 0.2, 42).select("post_id", "label", "part")
 
 
-# Trained models of this process, by input folder, so that the jobs that need a model
-# train it once per session.
-_TRAINED: dict[tuple[str, str], tuple[str, DataFrame, DataFrame]] = {}
+# Trained models of this process, by input folder and state of its posts, so that the jobs that
+# need a model train it once per session and again when posts were added.
+_TRAINED: dict[tuple, tuple[str, DataFrame, DataFrame]] = {}
+
+
+def _training_key(spark: SparkSession, base_dir: str) -> tuple:
+    """Session, folder, and the number of posts in it with the time its files last changed."""
+    state = read_posts(spark, base_dir).agg(F.count("*"), F.max("_metadata.file_modification_time")).first()
+    return (spark.sparkContext.applicationId, base_dir, *state)
 
 
 def _trained_model(spark: SparkSession, base_dir: str):
-    """Train (once per session and folder), save, reload and check the sentiment model.
+    """Train (once per session and state of the posts), save, reload and check the sentiment model.
 
     Returns (saved path, test-part classification report, round history)."""
-    key = (spark.sparkContext.applicationId, base_dir)
+    key = _training_key(spark, base_dir)
     if key not in _TRAINED:
         checkpoint_root(spark)
         split = S.stratified_split(read_posts(spark, base_dir), 0.2, 0.2, 42)
@@ -478,12 +510,18 @@ def score_post_sentiment_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("post_id", "predicted_label", "prob_negative", "prob_neutral", "prob_positive")
 
 
+def hashtag_sentiment_by_day_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How positive the posts behind each hashtag are, day by day, as the saved model judges."""
+    model = load_model(_trained_model(spark, base_dir)[0])
+    return trends.hashtag_sentiment_by_day(predict_sentiment(read_posts(spark, base_dir), model))
+
+
 # ---------------------------------------------------------------- trend report
 
 
 def trend_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the report, save it where the dashboard reads it, and return it as saved."""
-    path = report_path(spark)
+    path = report_path(spark, base_dir)
     files.write_report(trend_report(read_posts(spark, base_dir)), path)
     return files.read_report(spark, path)
 
@@ -562,7 +600,7 @@ def output_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit what a daily run leaves behind: the flat features of every post, the saved
     trend report and the sentiment model trained in this session, if any."""
     flat = features.flat_post_features(read_posts(spark, base_dir), read_term_lists(spark, base_dir))
-    path = report_path(spark)
+    path = report_path(spark, base_dir)
     report = files.read_report(spark, path) if files.report_exists(spark, path) else None
-    trained = _TRAINED.get((spark.sparkContext.applicationId, base_dir))
+    trained = _TRAINED.get(_training_key(spark, base_dir))
     return audit_outputs(spark, flat, report, trained[0] if trained else None)

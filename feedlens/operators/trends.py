@@ -9,6 +9,8 @@ third of all posts still sends one partial row per task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,20 +27,35 @@ def prepare_posts(df: DataFrame) -> DataFrame:
     return df
 
 
-def recent_posts(df: DataFrame, hours: int = 24) -> DataFrame:
-    """Rows whose event time is at or after the data's latest event time minus ``hours``.
+def _with_event_time(df: DataFrame) -> DataFrame:
+    return df if "event_time" in df.columns else df.withColumn("event_time", parse_event_time("timestamp"))
+
+
+def last_hours(df: DataFrame, hours: int, anchor: dt.datetime | None = None) -> tuple[DataFrame, Column | None]:
+    """Rows whose event time lies in the ``hours`` up to ``anchor``, both ends included, and the
+    anchor as a literal.
 
-    The anchor is computed first, as one global maximum (a partial max per task), and
-    enters the plan as a literal, so the window is a narrow filter with no join and the
-    later aggregates do not recompute it.  Rows without a parsable time are dropped; no
-    parsable time at all gives no rows."""
-    df = df if "event_time" in df.columns else df.withColumn("event_time", parse_event_time("timestamp"))
-    latest = df.agg(F.max("event_time")).first()[0]
-    if latest is None:
-        return df.where(F.lit(False))
+    ``anchor``, a time without zone, defaults to the latest event time of the data, which costs
+    one pass for a global maximum.  Given an anchor, a table with an ``event_date`` column reads
+    only the dates of the window.  Rows without a parsable time are dropped; without an anchor
+    and any parsable time there are no rows and the literal is None."""
+    df = _with_event_time(df)
+    if anchor is None:
+        anchor = df.agg(F.max("event_time")).first()[0]
+        if anchor is None:
+            return df.where(F.lit(False)), None
     # ISO text keeps the wall clock exact whatever the session or process time zone.
-    cutoff = F.lit(latest.isoformat(sep=" ")).cast("timestamp_ntz") - F.make_dt_interval(hours=F.lit(hours))
-    return df.where(F.col("event_time") >= cutoff)
+    end = F.lit(anchor.isoformat(sep=" ")).cast("timestamp_ntz")
+    start = end - F.make_dt_interval(hours=F.lit(hours))
+    rows = df.where((F.col("event_time") >= start) & (F.col("event_time") <= end))
+    if "event_date" in df.columns:
+        rows = rows.where(F.col("event_date").between(start.cast("date"), end.cast("date")))
+    return rows, end
+
+
+def recent_posts(df: DataFrame, hours: int = 24, anchor: dt.datetime | None = None) -> DataFrame:
+    """Rows of the ``hours`` up to ``anchor``, as :func:`last_hours` defines them."""
+    return last_hours(df, hours, anchor)[0]
 
 
 def _tag_rows(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -88,11 +105,14 @@ def _trend_order() -> list[Column]:
 TREND_COLUMNS = ["rank", "hashtag", "count", "posts", "avg_engagement", "frequency_per_hour", "trend_score"]
 
 
-def hashtag_trends(df: DataFrame, hours: int = 24, min_mentions: int = 5, k: int = 20) -> DataFrame:
+def hashtag_trends(
+    df: DataFrame, hours: int = 24, min_mentions: int = 5, k: int = 20, anchor: dt.datetime | None = None
+) -> DataFrame:
     """Top ``k`` tags of the last ``hours`` of data by
     ``count / max(span, 1) * ln(avg_engagement + 1)``, where ``span`` is the hours between
-    the first and last post of the whole window, tagged or not."""
-    window = recent_posts(prepare_posts(df), hours)
+    the first and last post of the whole window, tagged or not.  The window ends at
+    ``anchor``, by default the latest event time."""
+    window = recent_posts(prepare_posts(df), hours, anchor)
     span = window.select(
         seconds_between(F.min("event_time"), F.max("event_time")) / F.lit(3600.0)
     ).scalar()
@@ -103,6 +123,24 @@ def hashtag_trends(df: DataFrame, hours: int = 24, min_mentions: int = 5, k: int
     return ranked.select(*TREND_COLUMNS)
 
 
+def hashtag_growth(df: DataFrame, hours: int = 24, min_mentions: int = 5, anchor: dt.datetime | None = None) -> DataFrame:
+    """Which tags rise, fall or are new: occurrences in the last ``hours`` up to ``anchor``
+    (``count``) against the ``hours`` before them (``previous_count``).
+
+    ``growth`` is the change as a share of the previous count, NULL for a tag that is new.  Tags
+    with fewer than ``min_mentions`` occurrences in both windows are left out."""
+    rows, end = last_hours(df, 2 * hours, anchor)
+    if end is None:
+        end = F.lit(None).cast("timestamp_ntz")
+    recent = F.col("event_time") >= end - F.make_dt_interval(hours=F.lit(hours))
+    tags = rows.select(recent.alias("recent"), F.explode("hashtags").alias("hashtag")).where("hashtag is not null")
+    counts = tags.groupBy("hashtag").agg(
+        F.count_if("recent").alias("count"), F.count_if(~F.col("recent")).alias("previous_count")
+    )
+    change = F.try_divide(F.col("count") - F.col("previous_count"), F.col("previous_count"))
+    return counts.where(F.greatest("count", "previous_count") >= min_mentions).withColumn("growth", change)
+
+
 def daily_hashtag_trends(df: DataFrame, min_mentions: int = 5, k: int = 20) -> DataFrame:
     """The trend ranking computed separately for every calendar day of event time."""
     posts = prepare_posts(df).where(F.col("event_time").isNotNull()).withColumn("day", F.to_date("event_time"))
@@ -133,3 +171,18 @@ def hashtag_hour_profile(df: DataFrame) -> DataFrame:
     return joined.select(
         "hashtag", "hour", "count", "posts", "avg_engagement", (F.col("posts") / F.col("hour_rows")).alias("share")
     )
+
+
+def hashtag_sentiment_by_day(scored: DataFrame) -> DataFrame:
+    """Per day and exact tag: posts that carry it, those with each ``predicted_label``, and
+    ``net_sentiment``, their positive less negative share.  A tag repeated inside a post counts
+    once; posts without a parsable time are left out."""
+    posts = _with_event_time(scored).where("event_time is not null")
+    tags = posts.select(
+        F.to_date("event_time").alias("day"), "predicted_label", F.explode(F.array_distinct("hashtags")).alias("hashtag")
+    ).where("hashtag is not null")
+    labels = ["positive", "neutral", "negative"]
+    counts = tags.groupBy("day", "hashtag").agg(
+        F.count("*").alias("posts"), *[F.count_if(F.col("predicted_label") == label).alias(label) for label in labels]
+    )
+    return counts.withColumn("net_sentiment", (F.col("positive") - F.col("negative")) / F.col("posts"))

@@ -81,7 +81,7 @@ def write_daily_csv(flat: DataFrame, path: str, as_of: dt.datetime | Column | No
     """Append flat features as headed CSV under ``batch_date=<UTC date of as_of>``."""
     dated = flat.withColumn("batch_date", batch_date(as_of))
     # One task per date and bounded size writes it, instead of every task writing every date.
-    dated.hint("rebalance", "event_date").write.mode("append").partitionBy("batch_date").options(**CSV_WRITE_OPTIONS).csv(path)
+    dated.hint("rebalance", "batch_date").write.mode("append").partitionBy("batch_date").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_features_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import audits, engagement, metrics, trends
+from feedlens.sources import files
 from tests.rows import posts
 
 
@@ -223,3 +224,44 @@ def test_dashboard_profile_missing_folder_and_report(spark, small_dir):
     present = metrics.dashboard_profile(spark, os.path.join(small_dir, "social_posts.parquet"), empty_report(spark)).first()
     assert present["data_available"] and present["columns"][0] == "post_id" and len(present["columns"]) == 18
     assert present["report_sections"][:2] == ["analysis_timestamp", "period_start"]
+
+
+def test_hashtag_growth(spark):
+    def at(day, hour, tags, n=1):
+        return [{"timestamp": f"2025-06-{day:02d}T{hour:02d}:00:00", "hashtags": tags}] * n
+
+    df = posts(
+        spark, *at(10, 12, ["#up"], 6), *at(8, 13, ["#up"], 4), *at(8, 12, ["#gone"], 5), *at(9, 12, ["#new", "#new", None], 3),
+        *at(8, 11, ["#old"], 9), *at(10, 0, ["#rare"], 4), {"timestamp": "unknown", "hashtags": ["#rare"]},
+    )
+    want = {"#up": (6, 4, 0.5), "#gone": (0, 5, -1.0), "#new": (6, 0, None)}
+
+    def growth(**given):
+        return {r["hashtag"]: tuple(r)[1:] for r in trends.hashtag_growth(df, 24, 5, **given).collect()}
+
+    assert growth() == want
+    assert growth(anchor=dt.datetime(2025, 6, 10, 12)) == want
+    assert growth(anchor=dt.datetime(2025, 6, 9, 11)) == {"#gone": (5, 0, None), "#old": (9, 0, None)}
+    assert trends.hashtag_growth(df.where("timestamp = 'unknown'")).count() == 0
+
+
+def test_a_given_anchor_reads_only_the_dates_of_its_window(spark, tmp_path):
+    times = [f"2025-06-{day:02d}T12:00:00" for day in range(1, 11)]
+    files.write_posts_parquet(posts(spark, *[{"timestamp": t, "hashtags": ["#a"]} for t in times]), str(tmp_path / "landed"))
+    landed = files.read_posts_parquet(spark, str(tmp_path / "landed"))
+    recent = trends.recent_posts(landed, 24, dt.datetime(2025, 6, 5, 12))
+    assert sorted(r["timestamp"] for r in recent.collect()) == times[3:5]
+    assert len(recent.select("post_id", F.input_file_name().alias("file")).select("file").distinct().collect()) == 2
+    scan = recent._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1]
+    assert "event_date" in scan.split("PushedFilters")[0]
+
+
+def test_hashtag_sentiment_by_day(spark):
+    scored = posts(
+        spark, {"timestamp": "2025-06-01T01:00:00", "hashtags": ["#a", "#a", None], "sentiment_hint": "positive"},
+        {"timestamp": "2025-06-01T23:00:00", "hashtags": ["#a"], "sentiment_hint": "negative"},
+        {"timestamp": "2025-06-01T23:00:00", "hashtags": ["#a", "#b"], "sentiment_hint": "positive"},
+        {"timestamp": "unknown", "hashtags": ["#a"], "sentiment_hint": "positive"},
+    ).withColumnRenamed("sentiment_hint", "predicted_label")
+    got = {tuple(r)[1:] for r in trends.hashtag_sentiment_by_day(scored).collect()}
+    assert got == {("#a", 3, 2, 0, 1, 1 / 3), ("#b", 1, 1, 0, 0, 1.0)}

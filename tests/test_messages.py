@@ -3,7 +3,9 @@
 import datetime as dt
 import json
 
-from feedlens.operators import messages
+import pytest
+
+from feedlens.operators import merge, messages
 from feedlens.schema import MESSAGE_SCHEMA, WIRE_FIELDS
 from feedlens.sources import topic
 from tests.rows import posts
@@ -50,6 +52,30 @@ def test_decoding(spark):
                       6: "bad_field", 7: "incomplete"}
 
 
+def test_only_whole_objects_and_fitting_types(spark):
+    # Record texts made up for the test: trailing text, several objects, loose JSON, wrong types.
+    broken = [
+        wire() + " trailing", wire() + wire(), wire() + "," + wire(), wire() + "]", wire() + ",", "{'post_id': 'p'}",
+        "null", '"text"', "", f"[{wire()}]",
+    ]
+    mistyped = [wire(post_id=12), wire(hashtags=[1, 2]), wire(hashtags=["#a", 1]), wire(content={"a": 1}), wire(has_image="t")]
+    fields = ["post_id", "hashtags", "hashtags", "content", "has_image"]
+    values = [("k", v) for v in [*broken, *mistyped, wire(hashtags=[]), f"  {wire(hashtags=[None])}\n"]]
+    source = records(spark, values)
+    parsed = messages.parse_post_messages(source, T0)
+    rows = {r["offset"]: r for r in parsed.collect()}
+    status = [r["status"] for r in messages.validate_post_messages(source).orderBy("offset").collect()]
+    assert all(rows[i][f] is None for i in range(len(broken)) for f in WIRE_FIELDS)
+    for i, name in enumerate(fields, len(broken)):
+        assert rows[i][name] is None and rows[i]["likes"] == 3
+    assert rows[15]["hashtags"] == [] and rows[16]["hashtags"] == [None]
+    assert status == ["malformed"] * len(broken) + ["bad_field"] * len(mistyped) + ["ok", "ok"]
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1
+    set_aside = {r["offset"]: r["value"] for r in messages.quarantined(source).collect()}
+    assert set_aside == {i: v for i, (_, v) in enumerate(values[:15])}
+
+
 def test_retries(spark):
     v = wire()
     values = [("k", v), ("k", v), ("K", v), (None, v), (None, v), ("k", wire(likes=4)), ("k", v)]
@@ -71,3 +97,21 @@ def test_publish_round_trip(spark):
     )
     back = messages.parse_post_messages(msg, T0).select(*WIRE_FIELDS).collect()
     assert [tuple(r) for r in back] == [tuple(r) for r in df.select(*WIRE_FIELDS).collect()]
+
+
+def test_merge_keeps_the_latest_version_of_each_post(spark):
+    landed = posts(
+        spark,
+        {"post_id": "a", "likes": 1, "processed_timestamp": T0 - dt.timedelta(days=1)},
+        {"post_id": "b", "likes": 5, "processed_timestamp": T0 + dt.timedelta(days=1)},
+        {"post_id": "c", "likes": 7, "processed_timestamp": T0 - dt.timedelta(days=1)},
+    )
+    # Record texts made up for the test, one of them broken.
+    topic_rows = records(spark, [("a", wire(post_id="a", likes=2)), ("b", wire(post_id="b")), ("x", "{bad"), ("d", wire(post_id="d"))])
+    merged = merge.merge_posts(landed, topic_rows)
+    assert {r["post_id"]: r["likes"] for r in merged.collect()} == {"a": 2, "b": 5, "c": 7, "d": 3}
+    again = merge.merge_posts(merged.unionByName(merged), topic_rows.unionByName(topic_rows))
+    assert again.exceptAll(merged).isEmpty() and merged.exceptAll(again).isEmpty()
+    assert [r["value"] for r in merge.bad_records(topic_rows).collect()] == ["{bad"]
+    with pytest.raises(merge.BadRecordError):
+        merge.merge_posts(landed, topic_rows, on_bad="fail")
