@@ -4,7 +4,8 @@ Every document gets a handful of counts.  Documents that break a fixed limit fai
 The others are judged by a vector of transformed statistics: each language and source has its
 own centre and covariance, estimated from its most concentrated three quarters (a minimum
 covariance determinant estimate), and a document far from its centre in Mahalanobis distance
-is rejected.  Everything runs as DataFrame expressions.
+is rejected.  Small sources are judged by the estimate of their language, as texts of another
+language differ in word length and capitals alone.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ FLOOR = 0.06
 # that share consistent for five normal features.
 CORE = 0.75
 CONSISTENCY = 1.48
-# Smaller groups of one language and source are judged together.
+# Rows that an estimate needs at least.
 LEAST_GROUP = 100
 STEPS = 3
 CUTOFF = 5.5
@@ -145,29 +146,26 @@ def _start(rows: DataFrame) -> DataFrame:
     )
 
 
-def _group(own: Column, lang_col: str, source_col: str) -> Column:
-    """Key of the estimate: the language and source, or '' where their group is small."""
-    return F.when(own, F.to_json(F.struct(F.col(lang_col).alias("l"), F.col(source_col).alias("s")))).otherwise("")
+def _group(*columns: str) -> Column:
+    """Key of an estimate: the values of a language, or of a language and a source."""
+    return F.to_json(F.array(*[F.col(c).cast("string") for c in columns]))
 
 
 def fit(stats: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """Robust estimates per language and source from the rows of :func:`with_statistics`.
+    """Robust estimates from the rows of :func:`with_statistics`.
 
-    One row per group with its key ``grp``, centre and Cholesky factor.  Only rows within the
-    fixed limits count.  Groups of fewer than :data:`LEAST_GROUP` such rows share the row with
-    the key '', which is always there unless there are no rows at all.  Starting from medians
+    One row per group with its key ``grp``, centre and Cholesky factor.  Every language is a
+    group, and so is every language and source.  Only rows within the fixed limits count, and
+    groups of fewer than :data:`LEAST_GROUP` such rows have no estimate.  Starting from medians
     and quartiles, each of :data:`STEPS` concentration steps keeps the closest
     :data:`CORE` of each group and estimates anew, which never raises the determinant.
     """
-    rows = _features(stats.where(~base_failed())).select(lang_col, source_col, *FEATURES)
-    key = _group(F.lit(True), lang_col, source_col)
-    rows = rows.select(key.alias("own"), *FEATURES).checkpoint()
-    large = rows.groupBy("own").count().where(F.col("count") >= LEAST_GROUP).select("own", F.col("own").alias("grp"))
-    own = rows.join(F.broadcast(large) if _few(large) else large, "own", "left")
-    # The shared estimate rests on everything, so it is there for any group that is too small.
-    rows = own.where("grp is not null").select("grp", *FEATURES).unionByName(
-        rows.select(F.lit("").alias("grp"), *FEATURES)
-    )
+    rows = _features(stats.where(~base_failed()))
+    groups = F.array(_group(lang_col), _group(lang_col, source_col))
+    rows = rows.select(groups.alias("groups"), *FEATURES).checkpoint()
+    rows = rows.select(F.explode("groups").alias("grp"), *FEATURES)
+    large = rows.groupBy("grp").count().where(F.col("count") >= LEAST_GROUP).select("grp").checkpoint()
+    rows = rows.join(_small(large), "grp")
     model = _start(rows).checkpoint()
     for _ in range(STEPS):
         judged = _distance(rows.join(_small(model), "grp")).select("grp", "distance", *FEATURES)
@@ -193,17 +191,16 @@ def judge(stats: DataFrame, model: DataFrame, lang_col: str = "lang", source_col
     """Add ``base_failed``, ``distance`` and ``kept`` to rows with statistics.
 
     ``kept`` is false for rows that break a fixed limit and for rows farther than
-    :data:`CUTOFF` from the centre of their group.  Rows are never lost: with an empty model
-    (no row passed the limits) only the limits decide."""
+    :data:`CUTOFF` from the centre of their language and source or, where that has no estimate,
+    of their language.  Where neither has one, ``distance`` is NULL and only the limits decide."""
     plain = stats.columns
-    key = _group(F.lit(True), lang_col, source_col)
     model = _small(model)
-    shared = model.where("grp = ''").drop("grp")
     own = [c for c in model.columns if c != "grp"]
-    rows = _features(stats).withColumn("grp", key).join(model, "grp", "left")
-    rows = rows.join(F.broadcast(shared.select([F.col(c).alias(f"all_{c}") for c in own])), how="left")
+    shared = model.select(F.col("grp").alias("lang_grp"), *[F.col(c).alias(f"lang_{c}") for c in own])
+    rows = _features(stats).withColumns({"grp": _group(lang_col, source_col), "lang_grp": _group(lang_col)})
+    rows = rows.join(model, "grp", "left").join(_small(shared), "lang_grp", "left")
     for c in own:
-        rows = rows.withColumn(c, F.coalesce(c, f"all_{c}"))
+        rows = rows.withColumn(c, F.coalesce(c, f"lang_{c}"))
     return (
         _distance(rows)
         .withColumn("base_failed", base_failed())
