@@ -48,7 +48,7 @@ def anchors(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     anchor at the same place in it.  The surroundings are the anchor with up to :data:`SIDE`
     bytes on either side.  Texts shorter than :data:`LENGTH` have no anchors."""
     whole = np.frombuffer(data, np.uint8)
-    for start in range(0, max(0, len(whole) - LENGTH + 1), PIECE):
+    for start in range(0, len(whole) - ANCHOR + 1 if len(whole) >= LENGTH else 0, PIECE):
         begin = max(0, start - SIDE)
         piece = whole[begin : start + PIECE + LENGTH]
         levels = _hashes(piece)
