@@ -7,8 +7,9 @@ surroundings of two anchors are equal as well, everything around them is repeate
 of a repeated passage the surroundings differ; there, suffix arrays over what surrounds the
 common part tell to the byte which strings occur twice.
 
-A common anchor is split further by more common bytes on its two sides, so a passage that very
-many documents share does not put them all into one suffix array.
+A common anchor is split further by more common bytes on its two sides.  A passage that very many
+documents share can still leave more places together than one suffix array takes.  Around such
+anchors the strings themselves are counted, which Spark does in parts.
 """
 
 from __future__ import annotations
@@ -29,8 +30,13 @@ from feedlens.session import new_work_path
 # STEP + 1 such reaches; its members share all the other bytes.
 STEP = 16
 FAMILIES = SIDE // STEP
-# Symbols that one suffix array takes.
+# Symbols that one suffix array takes, and those of each place in it.
 ARRAY = 1 << 19
+WIDTH = 2 * STEP + 2
+# Crowded anchors are broadcast up to this many; beyond it Spark picks the join.
+BROADCAST_ANCHORS = 100_000
+# Strings that a task hands on at a time.
+STRINGS = 100_000
 # Filter of the documents that hold a common anchor: a fixed number of bits, 8 MB.
 FILTER_BITS = 1 << 26
 BITMAP = 32768
@@ -60,16 +66,21 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _common_anchors(docs: DataFrame) -> DataFrame:
-    """``id, at, anchor, whole, first``: anchors that occur more than once.  ``whole``: the same
-    surroundings occur elsewhere too; ``first``: stands for all with these surroundings."""
+    """``id, at, anchor, whole, first, crowded``: anchors that occur more than once.  ``whole``: the
+    same surroundings occur elsewhere too; ``first``: stands for all with these surroundings;
+    ``crowded``: true once for each anchor with more surroundings than one suffix array takes."""
     rows = docs.mapInPandas(_anchor_rows, "id bigint, at int, anchor bigint, around bigint")
     order = Window.partitionBy("anchor").orderBy("around")
     rows = rows.withColumn("before", F.lag("around").over(order)).withColumn("after", F.lead("around").over(order))
+    rows = rows.withColumn("kinds", F.dense_rank().over(order))
     same_before = F.coalesce(F.col("before") == F.col("around"), F.lit(False))
     same_after = F.coalesce(F.col("after") == F.col("around"), F.lit(False))
     rows = rows.where("before is not null or after is not null")
     path = new_work_path(docs.sparkSession, "common-anchors")
-    rows.select("id", "at", "anchor", (same_before | same_after).alias("whole"), (~same_before).alias("first")).write.parquet(path)
+    rows.select(
+        "id", "at", "anchor", (same_before | same_after).alias("whole"), (~same_before).alias("first"),
+        (~same_before & (F.col("kinds") == ARRAY // WIDTH + 1)).alias("crowded"),
+    ).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -114,6 +125,61 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["id", "at", "family", "common", "left", "right"])
 
 
+def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per anchor and string of LENGTH bytes around it, with the string's hash."""
+    columns = ["id", "at", "family", "reach", "string"]
+    rows = []
+    for batch in batches:
+        for row, text, places in zip(batch["id"], batch["text"], batch["places"]):
+            data = _data(text)
+            for place in places:
+                at, anchor = place["at"], place["anchor"]
+                end = at + ANCHOR
+                for reach in range(max(0, end + SIDE - len(data)), min(SIDE, at) + 1):
+                    string = xxh3_64_intdigest(data[at - reach : at] + data[end : end + SIDE - reach], (anchor + reach) % 2**64)
+                    family = min(reach // STEP, FAMILIES - 1)
+                    rows.append((row, at, family, reach - family * STEP, string - 2**63))
+                if len(rows) >= STRINGS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+    yield pd.DataFrame(rows, columns=columns)
+
+
+def _by_count(texts: DataFrame) -> DataFrame:
+    """Which strings around the anchors ``places`` of each text occur twice, by counting them."""
+    path = new_work_path(texts.sparkSession, "crowded-strings")
+    texts.mapInPandas(_strings, "id bigint, at int, family int, reach int, string bigint").write.parquet(path)
+    strings = texts.sparkSession.read.parquet(path)
+    twice = strings.groupBy("string").count().where("count > 1").select("string")
+    found = strings.join(twice, "string", "left_semi")
+    return found.groupBy("id", "at", "family").agg(F.expr("bit_or(shiftleft(1L, reach))").alias("reaches"))
+
+
+def _by_array(texts: DataFrame) -> DataFrame:
+    """Which strings around the anchors ``places`` of each text occur twice, by suffix arrays."""
+    sides = texts.mapInPandas(
+        _surroundings, "id bigint, at int, family int, common bigint, left binary, right binary"
+    )
+    sides = sides.repartition("common").sortWithinPartitions("common")
+    return sides.mapInPandas(_compare, "id bigint, at int, family int, reaches bigint")
+
+
+def _edges(texts: DataFrame, common: DataFrame) -> DataFrame:
+    """``id, at, family, reaches``: the strings around common anchors that occur twice."""
+
+    def places(anchors: DataFrame) -> DataFrame:
+        return anchors.groupBy("id").agg(F.collect_list(F.struct("at", "anchor")).alias("places"))
+
+    first = common.where("first")
+    crowded = common.where("crowded").select("anchor").checkpoint()
+    count = crowded.count()
+    if not count:
+        return _by_array(texts.join(places(first), "id"))
+    crowded = F.broadcast(crowded) if count <= BROADCAST_ANCHORS else crowded
+    counted = _by_count(texts.join(places(first.join(crowded, "anchor", "left_semi")), "id"))
+    return _by_array(texts.join(places(first.join(crowded, "anchor", "left_anti")), "id")).unionByName(counted)
+
+
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Which strings around each anchor occur twice; rows come sorted by ``common``."""
     rest = None
@@ -135,10 +201,9 @@ def _repeated(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
     number = np.cumsum(new) - 1
     several = np.bincount(number)[number] > 1
     rows, number = rows[several], number[several]
-    width = 2 * STEP + 2
     start = 0
     while start < len(rows):  # whole groups, about ARRAY symbols at a time
-        end = start + ARRAY // width
+        end = start + ARRAY // WIDTH
         end = len(rows) if end >= len(rows) else int(np.searchsorted(number, number[end], "right"))
         part = rows.iloc[start:end]
         mask = repeated_reaches(part["left"].tolist(), part["right"].tolist(), number[start:end])
@@ -153,7 +218,7 @@ def repeated_reaches(left: list[bytes], right: list[bytes], group: np.ndarray) -
     """For each member a bit per reach 0 to STEP: the string of so many last bytes of ``left``,
     the group's common part and the first bytes of ``right``, STEP bytes together, occurs for
     another member of the group too."""
-    size, width = len(left), 2 * STEP + 2
+    size, width = len(left), WIDTH
     table = np.zeros((size, width), np.int64)  # 0 separates members and stands for missing bytes
     table[:, :STEP] = _bytes(left, True)
     table[:, STEP] = 1000 + group
@@ -237,13 +302,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     plain = [c for c in docs.columns if c != "cut"]
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     common = _common_anchors(texts)
-    compare = common.where("first").groupBy("id").agg(F.collect_list(F.struct("at", "anchor")).alias("places"))
-    likely = texts.where(_may_hold(common))
-    sides = likely.join(compare, "id").mapInPandas(
-        _surroundings, "id bigint, at int, family int, common bigint, left binary, right binary"
-    )
-    sides = sides.repartition("common").sortWithinPartitions("common")
-    edges = sides.mapInPandas(_compare, "id bigint, at int, family int, reaches bigint")
+    edges = _edges(texts.where(_may_hold(common)), common)
     whole = common.where("whole").select("id", "at", F.lit(-1).alias("family"), F.lit(0).cast("long").alias("reaches"))
     marks = edges.unionByName(whole).groupBy("id").agg(F.collect_list(F.struct("at", "family", "reaches")).alias("marks"))
     marks = marks.checkpoint()
