@@ -1,38 +1,48 @@
 """Byte-level BPE encoding and decoding with the ``tokenizers`` library.
 
-A rank file (``base64-token rank`` per line) becomes a ``tokenizers`` BPE model over the usual
-printable stand-ins for the 256 byte values.  Every way to split a token into two known tokens
-is a merge with that token's rank, and a piece that is itself a token is taken whole, so the ids
-equal those of rank-based encoders.  Texts are cut into pieces first; each distinct piece of a
-task is encoded once.
+A vocabulary is either a tokenizer file of the library or a rank file (``base64-token rank`` per
+line).  Ranks become a BPE model over the usual printable stand-ins for the 256 byte values:
+every way to split a token into two known tokens is a merge with that token's rank, and a piece
+that is itself a token is taken whole, so the ids equal those of rank-based encoders.
+
+Texts are cut at ends of words, which no piece of the split pattern spans.  Each distinct cut is encoded once and its ids are remembered as packed integers, so a batch
+becomes ids, and ids become bytes, by gathering from flat arrays.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from array import array
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models
+
+from feedlens.llm.columns import spare_name
 
 # The vocabulary files' split pattern: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-# Pieces whose ids a Python worker remembers before it starts afresh, and the longest it remembers.
-CACHED_PIECES = 400_000
-CACHED_LENGTH = 64
+# White space as the split pattern knows it; Python's own class also holds four separators.
+_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+_WORDS = re.compile(f"{_SPACE}*+[^\\W\\d_]++(?!\\w)|{_SPACE}*+{_OTHER}+|{_SPACE}+")
+_CUT = re.compile(f"(?<={_OTHER})(?={_SPACE})")
+# Characters that are encoded at a time, and ids and characters that a worker remembers.
+STEP = 1 << 20
+REMEMBERED = 1 << 23
 
 _LOADED: dict[tuple[str, str], object] = {}
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
-    """Path of a rank file in ``folder`` (default: the environment's TOKENIZER_DIR)."""
+    """Path of a vocabulary file in ``folder`` (default: the environment's TOKENIZER_DIR)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
@@ -58,97 +68,155 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in own else chr(next(spare)) for b in range(256)]
 
 
-class ByteBpe:
-    """Encoder and decoder over one rank file."""
+_SHOWN = dict(enumerate(byte_characters()))
 
-    def __init__(self, path: str):
-        ranks = read_ranks(path)
-        self.token_bytes = {rank: token for token, rank in ranks.items()}
-        table = byte_characters()
-
-        def shown(token: bytes) -> str:
-            return "".join(table[b] for b in token)
-
-        merges = [
-            (shown(token[:cut]), shown(token[cut:]))
-            for token in sorted(ranks, key=ranks.get)
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        ]
-        model = models.BPE({shown(t): r for t, r in ranks.items()}, merges, ignore_merges=True, cache_capacity=0)
-        self.tokenizer = Tokenizer(model)
-        self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.pieces = regex.compile(SPLIT_PATTERN)
-        self.known: dict[str, list[int]] = {}
-
-    def encode_batch(self, texts: list[str]) -> list[list[int]]:
-        """Ids of each text, each piece of the split pattern encoded separately."""
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        out = []
-        for text in texts:
-            cut = self.pieces.findall(text)
-            known = self.known
-            new = [p for p in set(cut) if p not in known]
-            passing = {}
-            for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                (known if len(piece) <= CACHED_LENGTH else passing)[piece] = encoded.ids
-            if passing:
-                known = {**{p: known[p] for p in set(cut) if p in known}, **passing}
-            ids: list[int] = []
-            for piece in cut:
-                ids += known[piece]
-            out.append(ids)
-        return out
 
-    def offsets(self, text: str) -> list[tuple[int, int]]:
-        """Character span of each token of the text.  A character that several tokens share
-        belongs to each of them."""
-        spans, owner = [], [i for i, c in enumerate(text) for _ in c.encode("utf-8", "surrogatepass")]
-        at = 0
-        for token in self.encode_batch([text])[0]:
-            size = len(self.token_bytes[token])
-            spans.append((owner[at], owner[at + size - 1] + 1))
-            at += size
-        return spans
+def _shown(token: bytes) -> str:
+    return token.decode("latin-1").translate(_SHOWN)
+
+
+def rank_model(ranks: dict[bytes, int]) -> models.BPE:
+    """BPE model that gives the ids of a rank-based encoder."""
+    merges = [
+        (_shown(token[:cut]), _shown(token[cut:]))
+        for token in sorted(ranks, key=ranks.get)
+        for cut in range(1, len(token))
+        if token[:cut] in ranks and token[cut:] in ranks
+    ]
+    return models.BPE({_shown(t): r for t, r in ranks.items()}, merges, ignore_merges=True, cache_capacity=0)
+
+
+def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``flat`` that begin at ``starts``, one after the other."""
+    ends = np.cumsum(sizes)
+    return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
+
+
+class ByteTable:
+    """The bytes of every token id, packed."""
+
+    def __init__(self, tokens: dict[int, bytes]):
+        self.sizes = np.zeros(max(tokens, default=-1) + 1, np.int64)
+        for number, token in tokens.items():
+            self.sizes[number] = len(token)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.flat = np.frombuffer(b"".join(tokens[i] for i in sorted(tokens)), np.uint8)
 
     def decode_bytes(self, ids) -> bytes:
         """The exact bytes of the ids, also where a character is split between tokens."""
-        return b"".join(map(self.token_bytes.__getitem__, ids))
+        ids = np.asarray(ids, np.int64)
+        step = STEP  # bounds the table of places
+        parts = [ids[i : i + step] for i in range(0, len(ids), step)]
+        return b"".join(gather(self.flat, self.starts[p], self.sizes[p]).tobytes() for p in parts)
 
     def decode(self, ids) -> str:
         """Text of the ids; an incomplete character at a cut becomes U+FFFD."""
         return self.decode_bytes(ids).decode("utf-8", "replace")
 
 
+class ByteBpe(dict):
+    """Encoder and decoder over one vocabulary; maps each known cut of a text to its number."""
+
+    def __init__(self, path: str):
+        if path.endswith(".json"):
+            tokenizer = Tokenizer.from_file(path)
+            if "ByteLevel(add_prefix_space=False" not in str(tokenizer.pre_tokenizer) or tokenizer.normalizer:
+                raise ValueError(f"{path} is no plain byte-level vocabulary")
+            self.model, tokens = tokenizer.model, tokenizer.get_vocab(with_added_tokens=True)
+            values = {c: b for b, c in _SHOWN.items()}
+            self.table = ByteTable({i: bytes(map(values.__getitem__, t)) for t, i in tokens.items()})
+        else:
+            ranks = read_ranks(path)
+            self.model, self.table = rank_model(ranks), ByteTable({i: t for t, i in ranks.items()})
+        self.pieces = regex.compile(SPLIT_PATTERN)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.clear()
+        self.ids, self.ends, self.characters = array("i"), array("q", [0]), 0
+
+    def __missing__(self, cut: str) -> int:
+        for piece in self.pieces.findall(cut):
+            self.ids.extend([t.id for t in self.model.tokenize(_shown(piece.encode("utf-8", "replace")))])
+        self.ends.append(len(self.ids))
+        self.characters += len(cut)
+        self[cut] = number = len(self.ends) - 2
+        return number
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of the text, each piece of the split pattern encoded separately."""
+        parts, at = [np.zeros(0, np.int32)], 0
+        while at < len(text):
+            after = _CUT.search(text, at + STEP) if len(text) > at + STEP else None
+            end = after.start() if after else len(text)
+            cuts = _WORDS.findall(text, at, end)
+            numbers = np.fromiter(map(self.__getitem__, cuts), np.int64, len(cuts))
+            ends = np.frombuffer(self.ends, np.int64)
+            parts.append(gather(np.frombuffer(self.ids, np.int32), ends[numbers], ends[numbers + 1] - ends[numbers]))
+            del ends  # arrays that are looked at cannot grow
+            if len(self.ids) + self.characters > REMEMBERED:
+                self._forget()
+            at = end
+        return np.concatenate(parts)
+
+    def offsets(self, text: str) -> list[tuple[int, int]]:
+        """Character span of each token of the text.  A character that several tokens share
+        belongs to each of them."""
+        owner = np.repeat(np.arange(len(text)), [len(c.encode("utf-8", "replace")) for c in text])
+        sizes = self.table.sizes[self.encode(text)]
+        ends = np.cumsum(sizes)
+        return [(int(a), int(b) + 1) for a, b in zip(owner[ends - sizes], owner[ends - 1])]
+
+
 def load_bpe(path: str) -> ByteBpe:
     """The file's encoder, built once per Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     if ("bpe", path) not in _LOADED:
         _LOADED["bpe", path] = ByteBpe(path)
     return _LOADED["bpe", path]
 
 
-def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", out_col: str = "ids") -> DataFrame:
+def load_table(path: str) -> ByteTable:
+    """The bytes of a rank file's ids, without an encoder."""
+    if ("table", path) not in _LOADED:
+        _LOADED["table", path] = ByteTable({i: t for t, i in read_ranks(path).items()})
+    return _LOADED["table", path]
+
+
+def id_lists(rows: list[np.ndarray]) -> pa.ListArray:
+    """The rows as one Arrow column of integer lists."""
+    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
+
+
+def encode(
+    docs: DataFrame, path: str, text_col: str = "text", out_col: str = "ids", decoded_col: str | None = None
+) -> DataFrame:
     """Add the token ids of each whole text as ``array<int>``; NULL and empty texts have none.
-    An existing column named ``out_col`` is replaced."""
 
-    @F.pandas_udf("array<int>")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = load_bpe(ranks_path)
-        for texts in batches:
-            yield pd.Series(bpe.encode_batch([t or "" for t in texts]), dtype=object)
+    ``decoded_col`` adds the bytes that the ids stand for, decoded by the same worker.  Existing
+    columns of these names are replaced."""
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def run(texts: pa.Array) -> pa.Array:
+        bpe = load_bpe(path)
+        ids = [bpe.encode(t.as_py() or "") for t in texts]
+        decoded = [bpe.table.decode_bytes(i) if decoded_col else None for i in ids]
+        return pa.StructArray.from_arrays([id_lists(ids), pa.array(decoded, pa.binary())], ["ids", "decoded"])
 
-    return docs.withColumn(out_col, run(F.col(text_col)))
+    names = {out_col: "ids"} | ({decoded_col: "decoded"} if decoded_col else {})
+    plain = [c for c in docs.columns if c not in names]
+    coded = spare_name(docs, "coded")
+    both = docs.select(*plain, run(F.col(text_col)).alias(coded))
+    return both.select(*plain, *[F.col(coded)[source].alias(name) for name, source in names.items()])
 
 
 def decode(docs: DataFrame, ranks_path: str, ids_col: str = "ids", out_col: str = "decoded") -> DataFrame:
-    """Add the bytes that the ids stand for; NULL ids give empty bytes."""
+    """Add the bytes that the ids of a rank file stand for; NULL ids give empty bytes.  An existing
+    column named ``out_col`` is replaced."""
 
-    @F.pandas_udf("binary")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = load_bpe(ranks_path)
-        for rows in batches:
-            yield pd.Series([bpe.decode_bytes(ids.tolist()) if ids is not None else b"" for ids in rows], dtype=object)
+    @F.arrow_udf("binary")
+    def run(rows: pa.Array) -> pa.Array:
+        table = load_table(ranks_path)
+        return pa.array([table.decode_bytes(r.values.to_numpy(False) if r.is_valid else []) for r in rows], pa.binary())
 
     return docs.withColumn(out_col, run(F.col(ids_col)))

@@ -21,13 +21,15 @@ from feedlens.llm import (
     quality,
     repeated_text,
     token_counts,
+    token_store,
     url_filter,
 )
-from feedlens.session import checkpoint_root
+from feedlens.session import checkpoint_root, new_work_path
 from feedlens.sources.tables import table_path
 
-# Rank file that token ids and token counts are based on.
+# Rank file that token ids and token counts are based on, and the vocabulary of stored ids.
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+STORED_VOCABULARY = "byte_bpe_50k.json"
 # Bytes of text that one Arrow batch carries to a Python worker.
 BATCH_BYTES = 16 << 20
 
@@ -89,7 +91,7 @@ def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every text to token ids and decode it again: counts and digests of both."""
     path = bpe.vocabulary_path(MULTILINGUAL_RANKS)
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    both = bpe.decode(bpe.encode(docs, path).drop("text"), path)
+    both = bpe.encode(docs, path, decoded_col="decoded").drop("text")
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -98,6 +100,15 @@ def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def stored_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the token ids of every document to an ordered ORC table and read it back: each
+    document's place in the sequence of all ids, its length and a checksum."""
+    docs, path = read_table(spark, base_dir, "documents"), new_work_path(spark, "token-ids")
+    token_store.write_tokens(docs, path, bpe.vocabulary_path(STORED_VOCABULARY))
+    stored = token_store.read_tokens(spark, path).withColumnRenamed("id", "doc_id")
+    return stored.select("doc_id", "start", "n_tokens", token_store.ids_crc32("ids").alias("ids_crc32"))
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted language of every document.  A third of the documents, by checksum of the id,
     is held out from learning."""
