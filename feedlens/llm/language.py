@@ -22,8 +22,12 @@ BUCKETS = 1 << 16
 DIMENSIONS = 16
 EPOCHS = 8
 UNKNOWN = "und"
-# Labelled texts that training takes at most, shared evenly by the labels.
+# Different labelled texts that training takes (about), shared evenly by the labels, and the
+# n-grams that stand for each.
 TRAINING_ROWS = 6000
+GRAMS = 2048
+# Characters of a text that are worked on at a time.
+PIECE = 1 << 17
 
 
 def subword_buckets(text: str) -> np.ndarray:
@@ -34,7 +38,19 @@ def subword_buckets(text: str) -> np.ndarray:
     three = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
     four = (three[:-1] << 8) | data[3:]
     mixed = np.concatenate([three * np.uint32(2654435761), (four ^ np.uint32(0x5BD1E995)) * np.uint32(2246822519)])
-    return mixed >> np.uint32(16)
+    return (mixed >> np.uint32(16)).astype(np.uint16)
+
+
+def pieces(text: str) -> Iterator[str]:
+    """The text in pieces of bounded length; n-grams do not reach across them."""
+    return (text[i : i + PIECE] for i in range(0, len(text), PIECE))
+
+
+def spread_buckets(text: str) -> np.ndarray:
+    """At most :data:`GRAMS` buckets of a training text, evenly spread over all of it."""
+    step = -(-2 * len(text) // GRAMS)
+    found = np.concatenate([subword_buckets(piece)[::step] for piece in pieces(text)])
+    return found[:: -(-len(found) // GRAMS)]
 
 
 @dataclass
@@ -46,7 +62,12 @@ class LanguageModel:
     least_score: float = 0.0  # predictions scored lower should be rejected
 
     def logits(self, text: str) -> np.ndarray:
-        return self.scores[subword_buckets(text)].mean(axis=0, dtype=np.float64) + self.bias
+        total, size = np.zeros(len(self.bias)), 0
+        for piece in pieces(text):
+            buckets = subword_buckets(piece)
+            total += self.scores[buckets].sum(axis=0, dtype=np.float64)
+            size += len(buckets)
+        return total / size + self.bias
 
     def probabilities(self, logits: np.ndarray) -> np.ndarray:
         z = np.exp((logits - logits.max(axis=-1, keepdims=True)) / self.temperature)
@@ -97,36 +118,29 @@ def train(rows: list[tuple[str, np.ndarray, np.ndarray]], seed: int = 7) -> Lang
 
 
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Train on up to ``max_rows`` texts that have a label and a letter, evenly over labels.
+    """Train on about ``max_rows`` different texts that have a label and a letter, evenly over labels.
 
-    The executors turn the sampled texts into bucket counts, so the texts themselves never
-    reach the caller.  Without any labelled text the model knows no label."""
+    Copies of a text count once.  The executors turn the sampled texts into packed buckets, so the
+    texts themselves never reach the caller.  Without any labelled text the model knows no label."""
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    sizes = labelled.groupBy(F.col(lang_col).alias("label")).count().checkpoint()
+    labelled = labelled.select(F.col(lang_col).alias("label"), F.col(text_col).alias("text"))
+    labelled = labelled.withColumn("place", F.xxhash64("text", F.lit("sample")))
+    sizes = labelled.groupBy("label").agg(F.approx_count_distinct("place", 0.02).alias("texts")).checkpoint()
     labels = sizes.count()
-    per_label = F.lit(max_rows / max(1, labels))
     # Chosen by the text's own hash: the same texts at every partitioning.
-    place = F.pmod(F.xxhash64(F.col(text_col), F.lit("sample")), F.lit(1 << 40)) / F.lit(1 << 40)
-    chosen = labelled.join(F.broadcast(sizes) if labels <= max_rows else sizes, F.col("label") == F.col(lang_col))
-    chosen = chosen.where(place <= per_label / F.col("count")).select("label", F.col(text_col).alias("text")).limit(2 * max_rows)
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [np.unique(subword_buckets(t), return_counts=True) for t in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "label": batch["label"],
-                    "buckets": [b.astype(np.int32) for b, _ in found],
-                    "counts": [c.astype(np.int32) for _, c in found],
-                }
-            )
-
-    rows = chosen.mapInPandas(counted, "label string, buckets array<int>, counts array<int>").collect()
-    rows = [(r["label"], np.array(r["buckets"]), np.array(r["counts"], np.float64)) for r in rows]
-    rows.sort(key=lambda r: (r[0], len(r[1]), r[1].tobytes(), r[2].tobytes()))
-    if not rows:
+    share = F.pmod("place", F.lit(1 << 40)) / F.lit(1 << 40)
+    chosen = labelled.join(F.broadcast(sizes) if labels <= max_rows else sizes, "label")
+    chosen = chosen.where(share * F.col("texts") <= max_rows / max(1, labels))
+
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        return pd.Series([spread_buckets(t).tobytes() for t in texts], dtype=object)
+
+    rows = chosen.groupBy("label", "place").agg(F.first("text").alias("text")).select("label", packed("text").alias("buckets"))
+    found = sorted((r["label"], bytes(r["buckets"])) for r in rows.toLocalIterator())
+    if not found:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
-    return train(rows)
+    return train([(label, *np.unique(np.frombuffer(data, np.uint16), return_counts=True)) for label, data in found])
 
 
 def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
