@@ -36,7 +36,7 @@ _WORDS = re.compile(f"{_SPACE}*+[^\\W\\d_]++(?!\\w)|{_SPACE}*+{_OTHER}+|{_SPACE}
 _CUT = re.compile(f"(?<={_OTHER})(?={_SPACE})")
 # Characters that are encoded at a time, and ids and characters that a worker remembers.
 STEP = 1 << 20
-REMEMBERED = 1 << 23
+REMEMBERED = 1 << 24
 
 _LOADED: dict[tuple[str, str], object] = {}
 
@@ -136,8 +136,11 @@ class ByteBpe(dict):
         self.ids, self.ends, self.characters = array("i"), array("q", [0]), 0
 
     def __missing__(self, cut: str) -> int:
-        for piece in self.pieces.findall(cut):
-            self.ids.extend([t.id for t in self.model.tokenize(_shown(piece.encode("utf-8", "replace")))])
+        if cut[0] == " " and cut.isascii() and cut[1:].isalpha():  # most are plain words
+            self.ids.extend([t.id for t in self.model.tokenize(_SHOWN[32] + cut[1:])])
+        else:
+            for piece in self.pieces.findall(cut):
+                self.ids.extend([t.id for t in self.model.tokenize(_shown(piece.encode("utf-8", "replace")))])
         self.ends.append(len(self.ids))
         self.characters += len(cut)
         self[cut] = number = len(self.ends) - 2
