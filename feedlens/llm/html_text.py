@@ -2,7 +2,7 @@
 
 Each paragraph earns points for its length and commas and passes them to its ancestors, halved
 at every level.  Points are discounted by the share of text inside links.  The container with
-the most points is kept with those of its siblings that also hold prose; menus, headers,
+the most points is kept with everything around it that also holds prose; menus, headers,
 footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out.
 """
 
@@ -35,14 +35,27 @@ ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
     "th": {"td", "th"}, "option": {"option"},
 }
-# Class, id and role words of page furniture; a word counts with - or _ around it.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|comment-?list|complementary|consent|"
-    r"contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|"
-    r"pagination|popup|promo\w*|recommended|related|replies|respond|share|sharing|sidebar|signup|skip|social|"
-    r"sponsor\w*|subscribe|subscription|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
-)
+# Class, id and role names of page furniture.  A name counts whole, or with a word before it that
+# says which one it is ("site-footer"); "no-sidebar" and "related-work" are no furniture.
+FURNITURE = {
+    "ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comments", "complementary",
+    "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar",
+    "navigation", "newsletter", "notice", "notices", "pager", "pagination", "popup", "promo", "recommended", "replies",
+    "respond", "sharing", "sidebar", "signup", "social", "sponsored", "subscribe", "subscription", "toolbar", "widget",
+    "ad-slot", "ad-unit", "comment-list", "comment-section", "cookie-bar", "related", "related-articles", "related-posts",
+    "share", "share-buttons", "share-links", "skip-link", "social-links",
+}
+DENIALS = {"no", "not", "has", "with", "without", "is", "hide", "hidden", "after", "before", "full"}
+
+
+def is_furniture(names: str) -> bool:
+    """Whether one of the space-separated names is page furniture; a number at its end is ignored."""
+    for name in names.lower().replace("_", "-").split():
+        name = re.sub(r"-*\d+$", "", name)
+        first, _, last = name.rpartition("-")
+        if name in FURNITURE or last in FURNITURE and not DENIALS & set(first.split("-")):
+            return True
+    return False
 
 
 class Node:
@@ -70,7 +83,7 @@ class _Tree(HTMLParser):
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs) or any(
             k == "style" and v and re.search(r"display\s*:\s*none", v) for k, v in attrs
         )
-        furniture = tag not in ("html", "body", "article", "main") and bool(names and FURNITURE.search(names))
+        furniture = tag not in ("html", "body", "article", "main") and is_furniture(names)
         header = tag == "header" and not any(n.tag in ("article", "main") for n in self._open())
         node = Node(tag, self.at, tag in DROPPED or hidden or furniture or header)
         self.at.children.append(node)
@@ -142,29 +155,29 @@ def _plain(node: Node) -> float:
     return 1 - node.linked / node.chars if node.chars else 0.0
 
 
-def _chosen(root: Node, nodes: list[Node]) -> list[Node]:
-    """The best container and its prose siblings, in page order."""
+def _chosen(root: Node, nodes: list[Node]) -> Node:
+    """The best container, widened to the common ancestor of all prose around it."""
     best = max(nodes, key=lambda n: n.score * _plain(n))
     if best.score <= 0:
-        marked = [n for n in nodes if n.tag in ("article", "main") and n.chars]
-        return marked[:1] or [root]
+        return next((n for n in nodes if n.tag in ("article", "main") and n.chars), root)
     around = best
     while around is not None:  # an article is kept whole
         if around.tag in ("article", "main"):
             best = around
         around = around.parent
-    if best.tag in ("article", "main", "body", "html") or best.parent is None:
-        return [best]
-    least = max(10.0, 0.2 * best.score * _plain(best))
-    kept = []
-    for node in best.parent.children:
-        if node is best:
-            kept.append(node)
-        elif isinstance(node, Node) and not node.drop and node.chars:
-            prose = node.tag in ("p", "pre", "blockquote", "ul", "ol", "table") and _plain(node) > 0.75
-            if node.tag in HEADINGS or prose or node.score * _plain(node) >= least:
-                kept.append(node)
-    return kept
+    if best.tag in ("article", "main"):
+        return best
+    found = best
+    while best.parent is not None:
+        for node in best.parent.children:
+            if node is best or isinstance(node, Node) and (node.drop or not node.chars):
+                continue
+            if isinstance(node, Node) and node.tag not in HEADINGS and _plain(node) < 0.5:
+                node.drop = True  # links around the text
+            elif isinstance(node, Node) or node.strip():
+                found = best.parent
+        best = best.parent
+    return found
 
 
 def _blocks(node: Node) -> list[str]:
@@ -196,7 +209,7 @@ def main_text(html: str | None) -> str:
     tree.close()
     nodes = _nodes(tree.root)
     _measure(nodes)
-    return "\n".join(line for node in _chosen(tree.root, nodes) for line in _blocks(node))
+    return "\n".join(_blocks(_chosen(tree.root, nodes)))
 
 
 def extract(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:
