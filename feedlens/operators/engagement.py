@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.operators.selection import quantile
 from feedlens.operators.trends import prepare_posts
 
 
@@ -40,10 +41,10 @@ def best_hour(hourly: DataFrame) -> DataFrame:
 def viral_posts(df: DataFrame, q: float = 0.95) -> DataFrame:
     """Posts whose total is strictly above the exact, linearly interpolated ``q`` quantile.
 
-    ``percentile`` is exact and keeps one counter per distinct total, which suits integer
-    engagement totals; use :func:`viral_posts_approx` for one bounded-memory pass."""
+    The quantile is found by counting totals in ranges, a few passes over the posts; use
+    :func:`viral_posts_approx` for a single pass."""
     posts = prepare_posts(df)
-    threshold = posts.select(F.percentile("total_engagement", F.lit(q)).cast("double")).scalar()
+    threshold = F.lit(quantile(posts, "total_engagement", q)).cast("double")
     return posts.where(F.col("total_engagement") > threshold).select(
         "post_id", "total_engagement", threshold.alias("threshold")
     )
