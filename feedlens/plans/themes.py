@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import (
     HashingTF,
     IDF,
@@ -191,6 +191,23 @@ def document_vectors(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
 ROWS_PER_PART = 20_000
 
 
+def prepare_vectors(vectors: DataFrame) -> DataFrame:
+    """The documents in partitions and an order that follow from them alone, persisted."""
+    vectors = vectors.select("doc_key", "post_id", "total_engagement", "features")
+    parts = -(-vectors.count() // ROWS_PER_PART) or 1
+    content = F.xxhash64(vector_to_array("features"), "total_engagement")
+    vectors = vectors.withColumn("_content", content).repartition(parts, "post_id", "_content")
+    return vectors.sortWithinPartitions("post_id", "_content").drop("_content").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def settled_model(vectors: DataFrame, k: int, seed: int, max_iter: int, theme: str = "theme") -> KMeansModel:
+    kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol=theme)
+    model = kmeans.fit(vectors)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"themes did not settle within {max_iter} iterations")
+    return model
+
+
 def cluster_themes(
     vectors: DataFrame, k: int = 10, seed: int = 42, max_iter: int = 1000
 ) -> tuple[DataFrame | None, DataFrame]:
@@ -201,18 +218,10 @@ def cluster_themes(
 
     The start depends on the partitions and their order, so both are made to follow from the
     documents alone: the same posts and seed give the same themes on any cluster."""
-    vectors = vectors.select("doc_key", "post_id", "total_engagement", "features")
-    parts = -(-vectors.count() // ROWS_PER_PART) or 1
-    content = F.xxhash64(vector_to_array("features"), "total_engagement")
-    vectors = vectors.withColumn("_content", content).repartition(parts, "post_id", "_content")
-    vectors = vectors.sortWithinPartitions("post_id", "_content").drop("_content").persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = prepare_vectors(vectors)
     if vectors.limit(k).count() < k:
         return None, vectors
-    kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="theme")
-    model = kmeans.fit(vectors)
-    if model.summary.numIter >= max_iter:
-        raise RuntimeError(f"themes did not settle within {max_iter} iterations")
-    return model.transform(vectors), vectors
+    return settled_model(vectors, k, seed, max_iter).transform(vectors), vectors
 
 
 def theme_summary(assigned: DataFrame, weights: DataFrame, n_terms: int = 10) -> DataFrame:
