@@ -18,9 +18,11 @@ from feedlens.functions.engagement import engagement_velocity, total_engagement
 from feedlens.functions.tags import array_count
 from feedlens.functions.time import parse_event_time, utc_wall_clock
 from feedlens.operators import audits, engagement, features, messages, metrics, trends
+from feedlens.operators.influence import mention_influence
 from feedlens.operators.merge import bad_records, merge_posts
 from feedlens.operators.outputs import audit_outputs
 from feedlens.plans import sentiment as S
+from feedlens.plans.engagement_model import predict_engagement, split_by_post, train_engagement_model
 from feedlens.plans.report import trend_report
 from feedlens.plans.sentiment import (
     build_vocabulary,
@@ -28,9 +30,11 @@ from feedlens.plans.sentiment import (
     encode_sequences,
     load_model,
     predict_sentiment,
+    save_model,
     standardize,
     stratified_split,
 )
+from feedlens.plans.stability import theme_stability
 from feedlens.plans.themes import (
     caption_themes,
     collect_theme_summary,
@@ -41,9 +45,17 @@ from feedlens.plans.themes import (
 )
 from feedlens.schema import POST_COLUMNS
 from feedlens.session import checkpoint_root, new_work_path, work_root
-from feedlens.sources import files, topic
+from feedlens.sources import files, topic, versions
 from feedlens.sources.tables import read_messages, read_posts, read_term_lists, table_path
-from feedlens.streaming.jobs import drain_to_daily_csv, stream_enrich, stream_live_counts, stream_score
+from feedlens.streaming.jobs import (
+    drain_to_daily_csv,
+    live_counts,
+    live_hashtag_trends,
+    stream_enrich,
+    stream_hashtag_trends,
+    stream_live_counts,
+    stream_score,
+)
 
 # The fixed processing time stamped by jobs whose output would otherwise depend on the
 # wall clock (decoding, daily files): the end of the data's time range.
@@ -281,6 +293,22 @@ def account_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.account_activity(read_posts(spark, base_dir))
 
 
+def mention_influence_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts by influence: who is mentioned by accounts that are themselves influential."""
+    return mention_influence(read_posts(spark, base_dir))
+
+
+def predict_post_engagement_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train and save the engagement model, and score every post with the saved model."""
+    checkpoint_root(spark)
+    split = split_by_post(read_posts(spark, base_dir), 0.2, 42)
+    model = train_engagement_model(split)
+    if model is not None:
+        path = versions.publish(spark, folder_path(spark, "engagement_model", base_dir), lambda p: model.write().save(p))
+        model = load_model(path)
+    return predict_engagement(split, model).select("post_id", "part", "total_engagement", "predicted_engagement")
+
+
 # ---------------------------------------------------------------- topic records
 
 
@@ -296,13 +324,13 @@ def validate_post_messages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return messages.validate_post_messages(records)
 
 
-def merge_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def merge_posts_job(spark: SparkSession, base_dir: str, on_bad: str = "drop") -> DataFrame:
     """Merge the topic backlog into the landed posts, one current row per post.  The merged table
-    replaces the one before; records that name no post go to a quarantine table."""
+    replaces the one before in one step; records that name no post go to a quarantine table, or end
+    the job with ``on_bad='fail'``."""
     records = read_messages(spark, base_dir)
-    merged = merge_posts(read_posts(spark, base_dir), records)
-    path = folder_path(spark, "merged_posts", base_dir)
-    merged.write.mode("overwrite").parquet(path)
+    merged = merge_posts(read_posts(spark, base_dir), records, on_bad)
+    path = versions.publish(spark, folder_path(spark, "merged_posts", base_dir), merged.write.parquet)
     bad_records(records).write.parquet(new_work_path(spark, "quarantine"))
     return spark.read.schema(merged.schema).parquet(path)
 
@@ -425,6 +453,11 @@ def theme_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def theme_stability_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many posts keep their theme when the ten themes are found from another start."""
+    return theme_stability(read_posts(spark, base_dir), k=10, seeds=(42, 43))
+
+
 # ---------------------------------------------------------------- sentiment model
 
 
@@ -498,6 +531,16 @@ def train_with_early_stopping_job(spark: SparkSession, base_dir: str) -> DataFra
     return _trained_model(spark, base_dir)[2]
 
 
+def retrain_sentiment_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train on all posts and on those of a week ago, and publish the better model: both models'
+    measures on the same test rows, and which one is kept."""
+    checkpoint_root(spark)
+    candidates, kept = S.retrain(read_posts(spark, base_dir), days=7, rounds=20, patience=5)
+    versions.publish(spark, folder_path(spark, "published_sentiment_model", base_dir), lambda path: save_model(kept.model, path))
+    rows = [(c.name, c.test_rows, c.test_loss, c.accuracy, c is kept) for c in candidates]
+    return spark.createDataFrame(rows, "model string, test_rows bigint, test_loss double, accuracy double, kept boolean")
+
+
 def sentiment_classification_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Precision, recall, F1 and support of the classifier on the test part."""
     return _trained_model(spark, base_dir)[1]
@@ -581,7 +624,15 @@ def stream_live_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     snapshot = new_work_path(spark, "live_counts")
     query = stream_live_counts(_message_stream(spark, base_dir), snapshot, f"{snapshot}_checkpoint", trigger_seconds=10)
     _run_to_end([query])
-    return metrics.live_metrics_from_counts(spark.read.parquet(snapshot), 10)
+    return metrics.live_metrics_from_counts(live_counts(spark, snapshot), 10)
+
+
+def stream_hashtag_trends_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Follow hashtag trends per hour as records arrive; the trend table once caught up."""
+    out = new_work_path(spark, "hashtag_trends")
+    query = stream_hashtag_trends(_message_stream(spark, base_dir), out, f"{out}_checkpoint", trigger_seconds=10)
+    _run_to_end([query])
+    return live_hashtag_trends(spark, out)
 
 
 def stream_score_sentiment_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -105,6 +105,28 @@ def _trend_order() -> list[Column]:
 TREND_COLUMNS = ["rank", "hashtag", "count", "posts", "avg_engagement", "frequency_per_hour", "trend_score"]
 
 
+def hourly_tag_sums(df: DataFrame) -> DataFrame:
+    """Sums per full event hour and exact tag, from which :func:`scored_hours` makes the trend rows:
+    occurrences, posts, posts with a known total, and the sum of those totals.  Rows without an event
+    time are left out."""
+    hour = F.expr("event_time - make_dt_interval(0, 0, minute(event_time), extract(SECOND FROM event_time))")
+    rows = _tag_rows(prepare_posts(df).where("event_time is not null").withColumn("hour", hour), ["hour"])
+    return rows.groupBy("hour", "hashtag").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.count(F.when(F.col("first"), 1)).alias("posts"),
+        F.count(F.when(F.col("first"), F.col("total_engagement"))).alias("known"),
+        F.sum(F.when(F.col("first"), F.col("total_engagement"))).alias("engagement"),
+    )
+
+
+def scored_hours(sums: DataFrame) -> DataFrame:
+    """``hour, hashtag, count, posts, avg_engagement, trend_score`` from :func:`hourly_tag_sums`."""
+    mean = F.try_divide(F.col("engagement"), F.col("known"))
+    rows = sums.select("hour", "hashtag", "count", "posts", mean.alias("avg_engagement"))
+    score = F.when(F.col("avg_engagement") > -1, F.col("count") * F.log(F.col("avg_engagement") + 1))
+    return rows.withColumn("trend_score", score)
+
+
 def hashtag_trends(
     df: DataFrame, hours: int = 24, min_mentions: int = 5, k: int = 20, anchor: dt.datetime | None = None
 ) -> DataFrame:

@@ -21,7 +21,8 @@ from feedlens.functions.engagement import total_engagement
 from feedlens.functions.time import parse_event_time
 from feedlens.operators.selection import nth_value
 
-SLOTS = {"traits": 1 << 18, "words": 1 << 16}
+# Slots that the categories are hashed into; more slots mean fewer collisions and slower training.
+SLOTS = {"traits": 1 << 15, "words": 1 << 13}
 REGULARISATION = 0.05
 
 

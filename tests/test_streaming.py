@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import messages, metrics
+from feedlens.functions.time import parse_event_time
 from feedlens.operators.features import enrich_posts_strict, flat_post_features
+from feedlens.operators.trends import hourly_tag_sums, scored_hours
 from feedlens.sources import files, topic
 from feedlens.sources.tables import read_messages, read_term_lists
 from feedlens.streaming import jobs as streams
@@ -92,10 +94,10 @@ def test_live_counts_match_batch_metrics(spark, small_dir, topic_dir):
 
     q = streams.stream_live_counts(_stream(spark, _link_batches(topic_dir, 2)), snapshot, ckpt, trigger_seconds=None)
     q.awaitTermination()
-    assert metrics.live_metrics_from_counts(spark.read.parquet(snapshot)).first() == batch_metrics([0, 1])
+    assert metrics.live_metrics_from_counts(streams.live_counts(spark, snapshot)).first() == batch_metrics([0, 1])
     q = streams.stream_live_counts(_stream(spark, _link_batches(topic_dir, 4)), snapshot, ckpt, trigger_seconds=None)
     q.awaitTermination()
-    got = metrics.live_metrics_from_counts(spark.read.parquet(snapshot)).first()
+    got = metrics.live_metrics_from_counts(streams.live_counts(spark, snapshot)).first()
     source = read_messages(spark, small_dir).where(F.json_object_keys("value").isNotNull())
     posts = messages.parse_post_messages(source)
     want = metrics.live_dashboard_metrics(posts).drop("processing_rate").first()
@@ -119,3 +121,22 @@ def test_score_stream_matches_batch(spark, small_dir, topic_dir):
     joined = got.alias("g").join(want.alias("w"), ["partition", "offset"])
     assert joined.where(F.abs(F.col("g.prob_positive") - F.col("w.prob_positive")) > 1e-12).count() == 0
     assert joined.count() == got.count()
+
+
+def test_hashtag_trends_follow_late_records_and_retries(spark, topic_dir):
+    out, ckpt = os.path.join(topic_dir, "trends"), os.path.join(topic_dir, "ckpt4")
+    again = spark.read.parquet(os.path.join(topic_dir, "in", "batch=0")).drop("batch").withColumn("offset", F.col("offset") + 10**9)
+    again.coalesce(1).write.parquet(os.path.join(topic_dir, "in", "batch=4"))  # every keyed record once more
+    for upto in (2, 5):
+        streams.stream_hashtag_trends(_stream(spark, _link_batches(topic_dir, upto)), out, ckpt, trigger_seconds=None).awaitTermination()
+    everything = spark.read.parquet(os.path.join(topic_dir, "in")).drop("batch")
+    single = everything.where("key is not null and value is not null").dropDuplicates(["key", "value"])
+    single = single.unionByName(everything.where("key is null or value is null"))
+    want = messages.parse_post_messages(single).where("hashtags is not null")
+    rows = want.select(
+        F.date_format(parse_event_time("timestamp"), "yyyy-MM-dd HH").alias("hour"), F.explode("hashtags").alias("tag"),
+    ).where("hour is not null and tag is not null")
+    got = streams.live_hashtag_trends(spark, out)
+    counts = got.select(F.date_format("hour", "yyyy-MM-dd HH").alias("hour"), F.col("hashtag").alias("tag"), "count")
+    assert sorted(counts.collect()) == sorted(rows.groupBy("hour", "tag").count().collect())
+    assert sorted(got.collect(), key=repr) == sorted(scored_hours(hourly_tag_sums(want)).collect(), key=repr)
