@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.columns import packed, unpacked
+
 WINDOW = 10
 BLOCK_WINDOWS = 300_000
 
@@ -154,10 +156,10 @@ def hit_words():
     return F.aggregate("overlap.runs", F.lit(0).cast("long"), lambda n, r: n + r["last"] - r["first"])
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The documents that hold no benchmark window, with their own columns."""
-    found = find_overlaps(docs, benchmark, **options)
-    return found.where(F.size("overlap.runs") == 0).select(*docs.columns)
+    found = find_overlaps(packed(docs, text=text_col), benchmark, **options)
+    return unpacked(found.where(F.size("overlap.runs") == 0), docs.columns)
 
 
 def cut_spans(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
@@ -177,5 +179,5 @@ def cut_spans(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **o
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    found = find_overlaps(docs, benchmark, text_col=text_col, **options)
-    return found.withColumn(text_col, cut(F.col(text_col), F.col("overlap.runs"))).select(*docs.columns)
+    found = find_overlaps(packed(docs, text=text_col), benchmark, **options)
+    return unpacked(found, docs.columns, **{text_col: cut(F.col("text"), F.col("overlap.runs"))})

@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.llm.columns import packed, unpacked
+from feedlens.session import new_work_path
+
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW = 8
@@ -67,8 +70,8 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ``n_capitals`` and ``n_marks``: upper-case letters, and signs that are neither letters,
     digits nor white space.  A NULL or empty text has 0 of each.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    doc = docs.withColumn("words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+    text = F.coalesce(F.col("text"), F.lit(""))
+    doc = packed(docs, text=text_col).withColumn("words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     doc = _windows_twice(doc).withColumn("lines", lines)
     counts = {
@@ -82,7 +85,7 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     }
     # Generated columns: a filter on a count is not pushed below and does not count again.
     row = F.array(F.struct(*[c.cast("long").alias(name) for name, c in counts.items()]))
-    return doc.select(*[c for c in docs.columns if c not in counts], F.inline(row))
+    return doc.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in counts], F.inline(row))
 
 
 def base_failed() -> Column:
@@ -211,7 +214,8 @@ def judge(stats: DataFrame, model: DataFrame, lang_col: str = "lang", source_col
 
 def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """The documents that pass the limits and are no outliers, with their own columns."""
-    stats = with_statistics(docs.select(text_col, lang_col, source_col), text_col).drop(text_col)
-    model = fit(stats.checkpoint(), lang_col, source_col)
-    row = docs.select(F.struct(*docs.columns).alias("row"), text_col, lang_col, source_col)
-    return judge(with_statistics(row, text_col), model, lang_col, source_col).where("kept").select("row.*")
+    path = new_work_path(docs.sparkSession, "quality-statistics")
+    counted = with_statistics(packed(docs, text=text_col, lang=lang_col, source=source_col)).drop("text")
+    counted.write.parquet(path)  # texts are counted once, for the estimates and the verdicts
+    stats = docs.sparkSession.read.parquet(path)
+    return unpacked(judge(stats, fit(stats)).where("kept"), docs.columns)

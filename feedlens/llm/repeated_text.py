@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from feedlens.llm.anchors import ANCHOR, LENGTH, SIDE, anchors
+from feedlens.llm.columns import packed, unpacked
 from feedlens.llm.suffix_array import suffix_array
 from feedlens.session import new_work_path
 
@@ -306,13 +307,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     whole = common.where("whole").select("id", "at", F.lit(-1).alias("family"), F.lit(0).cast("long").alias("reaches"))
     marks = edges.unionByName(whole).groupBy("id").agg(F.collect_list(F.struct("at", "family", "reaches")).alias("marks"))
     marks = marks.checkpoint()
-    held = docs.select(*plain, F.col(id_col).cast("long").alias("id"))
+    held = packed(docs, ("cut",), id=F.col(id_col).cast("long"), text=text_col)
     known = F.coalesce(F.col("id").isNotNull() & _may_hold(marks), F.lit(False))
-    held = held.withColumn("_known", known)
-    joined = held.where("_known").join(marks, "id", "left").select(*plain, "marks")
-    rest = held.where("not _known").select(*plain, F.lit(None).cast(marks.schema["marks"].dataType).alias("marks"))
-    return joined.unionByName(rest).withColumn("cut", F.pandas_udf(CUT)(_cut)(F.col(text_col), F.col("marks"))).drop("marks")
-
+    held = held.withColumn("known", known)
+    joined = held.where("known").join(marks, "id", "left").select("row", "text", "marks")
+    rest = held.where("not known").select("row", "text", F.lit(None).cast(marks.schema["marks"].dataType).alias("marks"))
+    cut = joined.unionByName(rest).withColumn("cut", F.pandas_udf(CUT)(_cut)(F.col("text"), F.col("marks")))
+    return cut.select(*[F.col("row")[c].alias(c) for c in plain], "cut")
 
 
 def shorten(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -323,5 +324,5 @@ def shorten(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     def readable(kept: pd.Series) -> pd.Series:
         return pd.Series([bytes(k).decode("utf-8", "ignore") for k in kept], dtype=object)
 
-    text = F.when(F.col(text_col).isNotNull(), readable(F.col("cut.kept")))
-    return remove_repeats(docs, id_col, text_col).withColumn(text_col, text).select(*docs.columns)
+    text = F.when(F.col("text").isNotNull(), readable(F.col("cut.kept")))
+    return unpacked(remove_repeats(packed(docs, id=id_col, text=text_col), "id", "text"), docs.columns, **{text_col: text})
