@@ -51,8 +51,7 @@ def write_tokens(
 
     kind = texts.schema["id"].dataType.simpleString()
     rows = texts.mapInArrow(coded, f"id {kind}, shard int, place bigint, n_tokens bigint, ids array<int>")
-    options = {  # packed ids hardly shrink further, so compressing them is not worth the time
-        "compression": "none",
+    options = {
         "orc.stripe.size": STRIPE_BYTES, "orc.row.index.stride": ROWS_PER_INDEX, "orc.create.index": "true",
         "orc.bloom.filter.columns": "id", "orc.bloom.filter.fpp": 0.01,
     }
