@@ -31,8 +31,9 @@ from feedlens.session import new_work_path
 # STEP + 1 such reaches; its members share all the other bytes.
 STEP = 16
 FAMILIES = SIDE // STEP
-# Symbols that one suffix array takes, and those of each place in it.
+# Symbols that one suffix array takes, those that small groups fill it with, and those of each place.
 ARRAY = 1 << 19
+FILLED = 1 << 17
 WIDTH = 2 * STEP + 2
 # Crowded anchors are broadcast up to this many; beyond it Spark picks the join.
 BROADCAST_ANCHORS = 100_000
@@ -203,8 +204,8 @@ def _repeated(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
     several = np.bincount(number)[number] > 1
     rows, number = rows[several], number[several]
     start = 0
-    while start < len(rows):  # whole groups, about ARRAY symbols at a time
-        end = start + ARRAY // WIDTH
+    while start < len(rows):  # whole groups, about FILLED symbols at a time
+        end = start + FILLED // WIDTH
         end = len(rows) if end >= len(rows) else int(np.searchsorted(number, number[end], "right"))
         part = rows.iloc[start:end]
         mask = repeated_reaches(part["left"].tolist(), part["right"].tolist(), number[start:end])
