@@ -31,7 +31,7 @@ from feedlens.sources.tables import table_path
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 STORED_VOCABULARY = "byte_bpe_50k.json"
 # Bytes of text that one Arrow batch carries to a Python worker.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 # Listed domain rules: the longest that fits a URL decides.
 DOMAIN_RULES = (
