@@ -96,13 +96,6 @@ def test_trend_report_sections_agree(spark, mid_dir):
     assert report["peak_engagement_hour"] == jobs.best_posting_hour_job(spark, mid_dir).first()["hour"]
 
 
-def test_landing_reader_file_cap(spark, scratch):
-    df = tricky(spark)
-    path = os.path.join(scratch, "capped")
-    files.write_posts_parquet(df, path)
-    all_rows = files.read_posts_parquet(spark, path).count()
-
-
 def test_output_audit(spark, scratch):
     from feedlens.operators.outputs import audit_outputs
 
