@@ -52,3 +52,10 @@ def seconds_between(start: Column, end: Column) -> Column:
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since the epoch; a ``timestamp_ntz`` is read as a UTC wall clock."""
     return F.unix_timestamp(ts)
+
+
+def full_hour(ts: Column | str) -> Column:
+    """The start of the hour a ``timestamp_ntz`` lies in, whatever the session time zone is."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    past = F.make_dt_interval(mins=F.minute(ts), secs=F.extract(F.lit("SECOND"), ts))
+    return ts - past

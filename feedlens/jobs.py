@@ -18,11 +18,15 @@ from feedlens.functions.engagement import engagement_velocity, total_engagement
 from feedlens.functions.tags import array_count
 from feedlens.functions.time import parse_event_time, utc_wall_clock
 from feedlens.operators import audits, engagement, features, messages, metrics, trends
+from feedlens.operators.audience import audience_engagement
 from feedlens.operators.influence import mention_influence
 from feedlens.operators.merge import bad_records, merge_posts
 from feedlens.operators.outputs import audit_outputs
+from feedlens.operators.recommend import recommend_hashtags
 from feedlens.plans import sentiment as S
+from feedlens.plans.daily_run import daily_run
 from feedlens.plans.engagement_model import predict_engagement, split_by_post, train_engagement_model
+from feedlens.plans.forecast import forecast_hashtags
 from feedlens.plans.report import trend_report
 from feedlens.plans.sentiment import (
     build_vocabulary,
@@ -46,7 +50,7 @@ from feedlens.plans.themes import (
 from feedlens.schema import POST_COLUMNS
 from feedlens.session import checkpoint_root, new_work_path, work_root
 from feedlens.sources import files, topic, versions
-from feedlens.sources.tables import read_messages, read_posts, read_term_lists, table_path
+from feedlens.sources.tables import read_follower_counts, read_messages, read_posts, read_term_lists, table_path
 from feedlens.streaming.jobs import (
     drain_to_daily_csv,
     live_counts,
@@ -309,6 +313,21 @@ def predict_post_engagement_job(spark: SparkSession, base_dir: str) -> DataFrame
     return predict_engagement(split, model).select("post_id", "part", "total_engagement", "predicted_engagement")
 
 
+def audience_engagement_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each post's engagement relative to the followers its author had at publication."""
+    return audience_engagement(read_posts(spark, base_dir), read_follower_counts(spark, base_dir))
+
+
+def recommend_hashtags_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every post the five tags it lacks that most often go with those it has."""
+    return recommend_hashtags(read_posts(spark, base_dir), k=5, min_posts=5)
+
+
+def forecast_hashtags_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each hashtag's expected use in the next 24 hours, and the same forecast for the last 24 known."""
+    return forecast_hashtags(read_posts(spark, base_dir), min_mentions=5)
+
+
 # ---------------------------------------------------------------- topic records
 
 
@@ -505,18 +524,10 @@ def _trained_model(spark: SparkSession, base_dir: str):
     key = _training_key(spark, base_dir)
     if key not in _TRAINED:
         checkpoint_root(spark)
-        split = S.stratified_split(read_posts(spark, base_dir), 0.2, 0.2, 42)
-        split = split.checkpoint()
-        result = S.train_with_early_stopping(split, rounds=20, patience=5)
         path = new_work_path(spark, "sentiment_model")
-        S.save_model(result.model, path)
-        reloaded = S.load_model(path)
-        test = split.where(F.col("part") == "test").drop("part", "label")
-        mismatches = S.prediction_mismatches(result.model, reloaded, test)
-        if mismatches:
-            raise RuntimeError(f"reloaded sentiment model disagrees on {mismatches} rows")
-        report = S.evaluate(reloaded, split).checkpoint()
-        history = result.history.checkpoint()
+        trained = S.train_and_save(read_posts(spark, base_dir), path)
+        report = S.evaluate(trained.model, trained.split).checkpoint()
+        history = trained.history.checkpoint()
         _TRAINED[key] = (path, report, history)
     return _TRAINED[key]
 
@@ -655,3 +666,12 @@ def output_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     report = files.read_report(spark, path) if files.report_exists(spark, path) else None
     trained = _TRAINED.get(_training_key(spark, base_dir))
     return audit_outputs(spark, flat, report, trained[0] if trained else None)
+
+
+# ---------------------------------------------------------------- daily run
+
+
+def daily_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole daily job on the topic backlog: land, train, report, check; the run's summary."""
+    root = folder_path(spark, "daily_run", base_dir)
+    return daily_run(read_messages(spark, base_dir), read_term_lists(spark, base_dir), root, DEFAULT_AS_OF)

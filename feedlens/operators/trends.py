@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.engagement import total_engagement
-from feedlens.functions.time import parse_event_time, seconds_between
+from feedlens.functions.time import full_hour, parse_event_time, seconds_between
 
 
 def prepare_posts(df: DataFrame) -> DataFrame:
@@ -109,8 +109,7 @@ def hourly_tag_sums(df: DataFrame) -> DataFrame:
     """Sums per full event hour and exact tag, from which :func:`scored_hours` makes the trend rows:
     occurrences, posts, posts with a known total, and the sum of those totals.  Rows without an event
     time are left out."""
-    hour = F.expr("event_time - make_dt_interval(0, 0, minute(event_time), extract(SECOND FROM event_time))")
-    rows = _tag_rows(prepare_posts(df).where("event_time is not null").withColumn("hour", hour), ["hour"])
+    rows = _tag_rows(prepare_posts(df).where("event_time is not null").withColumn("hour", full_hour("event_time")), ["hour"])
     return rows.groupBy("hour", "hashtag").agg(
         F.count(F.lit(1)).alias("count"),
         F.count(F.when(F.col("first"), 1)).alias("posts"),

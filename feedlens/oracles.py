@@ -56,6 +56,8 @@ ORACLE_FILES = {
     "post_feature_vectors": "operators/post_feature_vectors.sql",
     "land_posts_parquet": "operators/land_posts_parquet.sql",
     "daily_csv_round_trip": "operators/daily_csv_round_trip.sql",
+    "audience_engagement": "operators/audience_engagement.sql",
+    "recommend_hashtags": "operators/recommend_hashtags.sql",
 }
 
 

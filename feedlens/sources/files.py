@@ -84,14 +84,14 @@ def write_daily_csv(flat: DataFrame, path: str, as_of: dt.datetime | Column | No
     dated.hint("rebalance", "batch_date").write.mode("append").partitionBy("batch_date").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
-    """All daily CSV folders: the 23 flat columns with their explicit schema plus
+def read_features_csv(spark: SparkSession, path: str | list[str], **options: str) -> DataFrame:
+    """All daily CSV folders below one or several paths: the 23 flat columns with their explicit schema plus
     ``batch_date`` from the folder names; a folder with no files is an empty table.
 
     The data schema leaves ``batch_date`` out so that Spark adds it as the partition column,
     both for plain folders and for folders a streaming sink commits through its log."""
     try:
-        df = spark.read.schema(FLAT_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
+        df = spark.read.schema(FLAT_SCHEMA).options(**CSV_READ_OPTIONS, **options).csv(path)
     except AnalysisException as err:
         if _missing(err):
             return spark.createDataFrame([], DAILY_SCHEMA)

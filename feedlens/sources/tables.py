@@ -25,6 +25,11 @@ def read_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, "post_messages"))
 
 
+def read_follower_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The audience readings ``follower_counts``."""
+    return spark.read.parquet(table_path(base_dir, "follower_counts"))
+
+
 @dataclass(frozen=True)
 class TermLists:
     """Sentiment lexicons and the tracked tags, each in list order."""

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("social_posts", "post_messages", "term_lists")
+TABLES = ("social_posts", "post_messages", "follower_counts", "term_lists")
 
 
 def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
