@@ -158,5 +158,5 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     scored = context_mixing.score_texts(docs, held_out).withColumnRenamed("id", "doc_id")
     return scored.select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
