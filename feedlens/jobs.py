@@ -593,7 +593,9 @@ def trend_report_round_trip_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def _message_stream(spark: SparkSession, base_dir: str, **options) -> DataFrame:
-    return topic.read_post_stream(spark, base_dir, format="parquet", glob="post_messages.parquet", **options)
+    # A pattern, as a stream takes no single file by its plain name; the table may also be a folder.
+    source = table_path(base_dir, "post_messages").removesuffix("t") + "[t]"
+    return topic.read_post_stream(spark, source, format="parquet", **options)
 
 
 def _run_to_end(queries) -> None:

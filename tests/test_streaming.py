@@ -140,3 +140,16 @@ def test_hashtag_trends_follow_late_records_and_retries(spark, topic_dir):
     counts = got.select(F.date_format("hour", "yyyy-MM-dd HH").alias("hour"), F.col("hashtag").alias("tag"), "count")
     assert sorted(counts.collect()) == sorted(rows.groupBy("hour", "tag").count().collect())
     assert sorted(got.collect(), key=repr) == sorted(scored_hours(hourly_tag_sums(want)).collect(), key=repr)
+
+
+def test_stream_reads_a_topic_table_of_several_files(spark, small_dir, tmp_path):
+    from feedlens import jobs
+    from feedlens.sources.tables import read_messages
+
+    records = read_messages(spark, small_dir)
+    records.repartition(3).write.parquet(str(tmp_path / "post_messages.parquet"))
+    records.limit(1).write.parquet(str(tmp_path / "post_messages.parquet_old"))
+    for folder in (small_dir, str(tmp_path)):
+        query = jobs._message_stream(spark, folder).writeStream.format("memory").queryName("seen").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert spark.table("seen").count() == records.count()
