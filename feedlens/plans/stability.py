@@ -69,7 +69,6 @@ def theme_stability(posts: DataFrame, k: int = 10, seeds: tuple[int, int] = (42,
         counts = [tuple(r) for r in both.groupBy("theme", "other_theme").count().collect()]
     finally:
         vectors.unpersist()
-        tfidf.release()
     shared = [[0] * k for _ in range(k)]
     for a, b, count in counts:
         shared[a][b] = count

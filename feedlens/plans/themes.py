@@ -1,10 +1,9 @@
 """Caption themes: TF-IDF over caption prose, k-means clustering and theme summaries.
 
-The documents are written to the checkpoint folder once, so that their keys stay the same in
-every later step.  Terms are counted per document within its own task, then aggregated by term.  The pruned vocabulary (at most
-``max_features`` terms with their IDF) is the only state that reaches the driver; weighting
-and normalising join each document's terms to that broadcast vocabulary.  The same vocabulary drives a
-``CountVectorizerModel`` whose sparse vectors feed Spark ML's distributed k-means.
+Term frequencies are summed within each task, then by term.  The pruned vocabulary (at most
+``max_features`` terms with their IDF) is the only state that reaches the driver; it turns each
+document into a sparse vector within its own task.  The term weights are the entries of these
+vectors, and Spark ML's distributed k-means clusters them.
 """
 
 from __future__ import annotations
@@ -30,7 +29,6 @@ from pyspark import StorageLevel
 
 from feedlens.functions import text as X
 from feedlens.functions.engagement import total_engagement
-from feedlens.session import checkpoint_root
 
 
 def default_stop_words() -> list[str]:
@@ -81,10 +79,6 @@ class Vocabulary:
     idf: list[float]
     documents: int
 
-    def frame(self, spark) -> DataFrame:
-        """The vocabulary as a small table (at most ``max_features`` rows)."""
-        return spark.createDataFrame(list(zip(self.terms, self.idf)), "term string, idf double")
-
 
 def caption_documents(posts: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
     """One document per post row (replays included) with a unique ``doc_key``, its
@@ -100,20 +94,20 @@ def caption_documents(posts: DataFrame, stop_words: list[str] | None = None) ->
     )
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """``(doc_key, term, tf)``: occurrences of each term in each document.  All of a
-    document's terms sit in one task, so map-side aggregation already yields exact counts
-    and only distinct (document, term) pairs are shuffled."""
-    occurrences = docs.select("doc_key", F.explode("terms").alias("term"))
-    return occurrences.groupBy("doc_key", "term").agg(F.count(F.lit(1)).alias("tf"))
+def fit_vocabulary(docs: DataFrame, documents: int, max_features: int = 1000, min_df: int = 2) -> Vocabulary:
+    """Terms with document frequency >= ``min_df``, the ``max_features`` most frequent
+    overall (ties by term), with ``idf = ln((1 + N) / (1 + df)) + 1``.
+
+    Both frequencies are summed inside each task first, so only its distinct terms are shuffled."""
 
+    def counted(terms: Column, df: int, total: int) -> Column:
+        return F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(df).alias("df"), F.lit(total).alias("total")))
 
-def fit_vocabulary(counts: DataFrame, documents: int, max_features: int = 1000, min_df: int = 2) -> Vocabulary:
-    """Terms with document frequency >= ``min_df``, the ``max_features`` most frequent
-    overall (ties by term), with ``idf = ln((1 + N) / (1 + df)) + 1``."""
+    seen = F.concat(counted(F.col("terms"), 0, 1), counted(F.array_distinct("terms"), 1, 0))
     stats = (
-        counts.groupBy("term")
-        .agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
+        docs.select(F.inline(seen))
+        .groupBy("term")
+        .agg(F.sum("df").alias("df"), F.sum("total").alias("total"))
         .where(F.col("df") >= min_df)
         .orderBy(F.col("total").desc(), F.col("term").asc())
         .limit(max_features)
@@ -124,49 +118,42 @@ def fit_vocabulary(counts: DataFrame, documents: int, max_features: int = 1000,
     return Vocabulary(terms, idf, documents)
 
 
-def term_weights(docs: DataFrame, counts: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """``(doc_key, post_id, term, weight)`` for every vocabulary term of every document,
-    TF-IDF weighted and L2-normalised per document."""
-    # The vocabulary holds at most max_features rows, so it is broadcast.
-    weighted = counts.join(F.broadcast(vocab.frame(counts.sparkSession)), "term").select(
-        "doc_key", "term", (F.col("tf") * F.col("idf")).alias("w")
-    )
-    norms = (
-        weighted.groupBy("doc_key")
-        .agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-        .join(docs.select("doc_key", "post_id"), "doc_key")
-    )
-    return weighted.join(norms, "doc_key").select(
-        "doc_key", "post_id", "term", (F.col("w") / F.col("norm")).alias("weight")
-    )
+def document_vectors(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Sparse unit TF-IDF vectors (``features``) over the vocabulary; a document without
+    vocabulary terms is the zero vector."""
+    counts = CountVectorizerModel.from_vocabulary(vocab.terms or ["\u0000"], inputCol="terms", outputCol="_tf")
+    tf = counts.transform(docs)
+    idf = Vectors.dense(vocab.idf or [0.0])
+    scaled = ElementwiseProduct(scalingVec=idf, inputCol="_tf", outputCol="_tfidf").transform(tf)
+    return Normalizer(p=2.0, inputCol="_tfidf", outputCol="features").transform(scaled).drop("_tf", "_tfidf")
+
+
+def term_weights(vectors: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """The columns of the documents besides their vectors, with ``term, weight`` for every
+    vocabulary term of every document: the entries of its sparse vector, without a shuffle."""
+    plain = [c for c in vectors.columns if c not in ("features", "terms")]
+    sparse = F.unwrap_udt("features")
+    entries = F.arrays_zip(sparse["indices"].alias("place"), sparse["values"].alias("weight"))
+    rows = vectors.select(*plain, F.inline(entries).alias("place", "weight"))
+    return rows.select(*plain, F.element_at(F.lit(vocab.terms or ["\u0000"]), F.col("place") + 1).alias("term"), "weight")
 
 
 @dataclass
 class CaptionTfidf:
-    """Documents, their weighted terms and the vocabulary they were weighted with.
-
-    ``counts`` is persisted because both the vocabulary fit and the weighting read it;
-    call :meth:`release` once the weights have been consumed."""
+    """Documents, their weighted terms and the vocabulary they were weighted with."""
 
     documents: DataFrame
     weights: DataFrame
     vocabulary: Vocabulary
-    counts: DataFrame | None = None
-
-    def release(self) -> None:
-        if self.counts is not None:
-            self.counts.unpersist()
 
 
 def ngram_tfidf(
     posts: DataFrame, max_features: int = 1000, min_df: int = 2, stop_words: list[str] | None = None
 ) -> CaptionTfidf:
     """Fit the pruned n-gram vocabulary over all captions and weight every document."""
-    checkpoint_root(posts.sparkSession)
-    docs = caption_documents(posts, stop_words).checkpoint()
-    counts = term_counts(docs).persist(StorageLevel.MEMORY_AND_DISK)
-    vocab = fit_vocabulary(counts, docs.count(), max_features, min_df)
-    return CaptionTfidf(docs, term_weights(docs, counts, vocab), vocab, counts)
+    docs = caption_documents(posts, stop_words)
+    vocab = fit_vocabulary(docs, docs.count(), max_features, min_df)
+    return CaptionTfidf(docs, term_weights(document_vectors(docs, vocab), vocab), vocab)
 
 
 def term_weight_rows(tfidf: CaptionTfidf) -> DataFrame:
@@ -177,16 +164,6 @@ def term_weight_rows(tfidf: CaptionTfidf) -> DataFrame:
 # ---------------------------------------------------------------- clustering
 
 
-def document_vectors(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """Sparse unit TF-IDF vectors (``features``) over the vocabulary; a document without
-    vocabulary terms is the zero vector."""
-    counts = CountVectorizerModel.from_vocabulary(vocab.terms or ["\u0000"], inputCol="terms", outputCol="_tf")
-    tf = counts.transform(docs)
-    idf = Vectors.dense(vocab.idf or [0.0])
-    scaled = ElementwiseProduct(scalingVec=idf, inputCol="_tf", outputCol="_tfidf").transform(tf)
-    return Normalizer(p=2.0, inputCol="_tfidf", outputCol="features").transform(scaled).drop("_tf", "_tfidf")
-
-
 # Documents per partition of the clustered vectors.
 ROWS_PER_PART = 20_000
 
@@ -201,8 +178,10 @@ def prepare_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def settled_model(vectors: DataFrame, k: int, seed: int, max_iter: int, theme: str = "theme") -> KMeansModel:
+    """Cluster until the centres stand still.  Given the vectors alone, Spark keeps them ready for
+    its iterations, instead of unpacking the persisted rows each time."""
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol=theme)
-    model = kmeans.fit(vectors)
+    model = kmeans.fit(vectors.select("features"))
     if model.summary.numIter >= max_iter:
         raise RuntimeError(f"themes did not settle within {max_iter} iterations")
     return model
@@ -228,16 +207,14 @@ def theme_summary(assigned: DataFrame, weights: DataFrame, n_terms: int = 10) ->
     """Per non-empty theme: the ``n_terms`` terms of greatest mean weight (zero weights
     left out, ties by term), post count, mean engagement and share of all documents.
     ``assigned`` holds ``doc_key``, ``theme`` and ``total_engagement``; ``weights`` holds
-    ``doc_key``, ``term`` and ``weight``."""
+    ``term``, ``weight`` and either ``theme`` or ``doc_key``."""
     sizes = assigned.groupBy("theme").agg(
         F.count(F.lit(1)).alias("post_count"), F.avg("total_engagement").alias("avg_engagement")
     )
     documents = assigned.select(F.count(F.lit(1))).scalar()
-    term_sums = (
-        weights.join(assigned.select("doc_key", "theme"), "doc_key")
-        .groupBy("theme", "term")
-        .agg(F.sum("weight").alias("weight_sum"))
-    )
+    if "theme" not in weights.columns:
+        weights = weights.join(assigned.select("doc_key", "theme"), "doc_key")
+    term_sums = weights.groupBy("theme", "term").agg(F.sum("weight").alias("weight_sum"))
     # At most k rows: one per theme.
     means = term_sums.join(F.broadcast(sizes.select("theme", "post_count")), "theme").select(
         "theme", "term", (F.col("weight_sum") / F.col("post_count")).alias("mean_weight")
@@ -273,7 +250,6 @@ class ThemeRun:
     vectors: DataFrame | None = None
 
     def release(self) -> None:
-        self.tfidf.release()
         if self.vectors is not None:
             self.vectors.unpersist()
 
@@ -285,6 +261,8 @@ def caption_themes(
     """Vectorise captions and cluster them."""
     tfidf = ngram_tfidf(posts, max_features, min_df, stop_words)
     assigned, vectors = cluster_themes(document_vectors(tfidf.documents, tfidf.vocabulary), k, seed)
+    if assigned is not None:
+        tfidf.weights = term_weights(assigned, tfidf.vocabulary)
     return ThemeRun(assigned, tfidf, vectors)
 
 

@@ -175,3 +175,9 @@ def test_themes_do_not_depend_on_the_partitions(spark, small_dir):
         found.append(sorted((r["post_id"], r["theme"]) for r in run.assigned.select("post_id", "theme").collect()))
         run.release()
     assert found[0] == found[1]
+
+
+def test_term_weights_need_no_shuffle(spark):
+    df = posts(spark, *[{"post_id": str(i), "content": c} for i, c in enumerate(CAPTIONS)])
+    weights = themes.term_weight_rows(themes.ngram_tfidf(df, 1000, 2, STOP))
+    assert "Exchange" not in weights._jdf.queryExecution().executedPlan().toString()
