@@ -166,6 +166,9 @@ def term_weight_rows(tfidf: CaptionTfidf) -> DataFrame:
 
 # Documents per partition of the clustered vectors.
 ROWS_PER_PART = 20_000
+# A centre that moves less than this stands still.  Executors add up a centre's documents in any
+# order, so the last digits of a settled centre keep changing.
+STILL = 1e-10
 
 
 def prepare_vectors(vectors: DataFrame) -> DataFrame:
@@ -180,7 +183,7 @@ def prepare_vectors(vectors: DataFrame) -> DataFrame:
 def settled_model(vectors: DataFrame, k: int, seed: int, max_iter: int, theme: str = "theme") -> KMeansModel:
     """Cluster until the centres stand still.  Given the vectors alone, Spark keeps them ready for
     its iterations, instead of unpacking the persisted rows each time."""
-    kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol=theme)
+    kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=STILL, featuresCol="features", predictionCol=theme)
     model = kmeans.fit(vectors.select("features"))
     if model.summary.numIter >= max_iter:
         raise RuntimeError(f"themes did not settle within {max_iter} iterations")
@@ -190,7 +193,7 @@ def settled_model(vectors: DataFrame, k: int, seed: int, max_iter: int, theme: s
 def cluster_themes(
     vectors: DataFrame, k: int = 10, seed: int = 42, max_iter: int = 1000
 ) -> tuple[DataFrame | None, DataFrame]:
-    """Euclidean k-means over all documents, iterated until no centre moves (tolerance 0),
+    """Euclidean k-means over all documents, iterated until no centre moves (see :data:`STILL`),
     so each document ends at its nearest centre and every centre is its members' mean.
     Returns the documents with ``theme`` (``None`` when there are fewer than ``k``) and the
     persisted vectors, which the caller unpersists when done.
