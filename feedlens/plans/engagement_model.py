@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -76,7 +77,13 @@ def train_engagement_model(split: DataFrame) -> PipelineModel | None:
     hashed = [HashingTF(inputCol=c, outputCol=f"{c}_slots", numFeatures=n, binary=True) for c, n in SLOTS.items()]
     joined = VectorAssembler(inputCols=[f"{c}_slots" for c in SLOTS], outputCol="features")
     linear = LinearRegression(regParam=REGULARISATION, standardization=False, solver="l-bfgs", maxIter=50)
-    return Pipeline(stages=[*hashed, joined, linear]).fit(rows)
+    prepare = PipelineModel(stages=[*hashed, joined])
+    # Training reads its rows twice before it keeps them in its own form; texts are cut only once.
+    features = prepare.transform(rows).select("features", "label").persist(StorageLevel.DISK_ONLY)
+    try:
+        return PipelineModel(stages=[*hashed, joined, linear.fit(features)])
+    finally:
+        features.unpersist()
 
 
 def predict_engagement(posts: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -46,3 +46,18 @@ def test_rows_with_nothing_known(spark):
     assert [r["part"] for r in scored if r["post_id"] == "c"] == [None]
     none = M.split_by_post(df.limit(0))
     assert M.predict_engagement(none, M.train_engagement_model(none)).count() == 0
+
+
+def test_training_cuts_each_text_once(spark):
+    """Made-up captions that count how often they are read."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def caption(post_id):
+        read.add(1)
+        return f"word{post_id}"
+
+    rows = posts(spark, *[{"post_id": str(i), "likes": i} for i in range(400)]).repartition(8)
+    split = rows.withColumns({"content": caption("post_id"), "total_engagement": F.col("likes"), "part": F.lit("train")})
+    assert M.train_engagement_model(split) is not None
+    assert read.value < 2 * 400
