@@ -57,3 +57,17 @@ def test_classes_and_links_equal_brute_force(spark, monkeypatch, texts, bucket):
     found = sum(got[i]["n_links"] for i in links) / 2
     assert 0.999 * pairs <= found <= pairs
     assert sum(got[i]["class_id"] != top(first[i]) for i in got) <= 2
+
+
+def test_members_that_no_token_splits_still_meet(spark, monkeypatch):
+    monkeypatch.setattr(J, "BUCKET", 25)
+    rng, names = random.Random(8), [f"k{i}".encode() for i in range(90)]
+    rows = [(k, rng.randbytes(J.BINS), [7], [(7, 8)], [(8, 9)]) for k in names]  # one path, unlike sketches
+    step = "array<struct<up: bigint, path: bigint>>"
+    sets = spark.createDataFrame(rows, f"key binary, sketch binary, level1 array<bigint>, level2 {step}, level3 {step}")
+    buckets = {}
+    for row in J._buckets(sets)[0].collect():
+        buckets.setdefault(row["path"], set()).add(bytes(row["key"]))
+    assert max(map(len, buckets.values())) < 60
+    met = {(a, b) for members in buckets.values() for a in members for b in members if a < b}
+    assert len(met) == 90 * 89 // 2
