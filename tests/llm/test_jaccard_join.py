@@ -71,3 +71,17 @@ def test_members_that_no_token_splits_still_meet(spark, monkeypatch):
     assert max(map(len, buckets.values())) < 60
     met = {(a, b) for members in buckets.values() for a in members for b in members if a < b}
     assert len(met) == 90 * 89 // 2
+
+
+def test_a_group_in_many_crowded_buckets_meets_once(spark, monkeypatch):
+    monkeypatch.setattr(J, "BUCKET", 25)
+    rng, names = random.Random(9), [f"k{i}".encode() for i in range(60)]
+    marks = [rng.randbytes(J.BINS) for _ in names]
+    step = "array<struct<up: bigint, path: bigint>>"
+
+    def members(last_paths):
+        rows = [(k, m, [7], [(7, 8)], [(8, p) for p in last_paths]) for k, m in zip(names, marks)]
+        sets = spark.createDataFrame(rows, f"key binary, sketch binary, level1 array<bigint>, level2 {step}, level3 {step}")
+        return J._buckets(sets)[0].count()
+
+    assert members([9, 10, 11, 12]) == members([9])
